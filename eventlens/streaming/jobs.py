@@ -41,6 +41,8 @@ from eventlens.streaming.stateful import (
 )
 
 ASCENDING = "1 millisecond"
+# The behavior feed delivers some rows up to three hours late; they still count.
+LATE_BEHAVIOR = 3 * 3600
 
 
 def _seconds(col: str = "epoch_s") -> Column:
@@ -76,7 +78,7 @@ def sliding_counts_stream(
 
 # ---------------------------------------------------------------- behavior
 
-def page_view_stream(raw: DataFrame, delay: int = 3600) -> DataFrame:
+def page_view_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
     views = raw.where(is_exactly("behavior", "pv") & F.col("epoch_s").isNotNull())
     views = views.withColumn("ts", _seconds()).withWatermark("ts", f"{delay} seconds")
     return views.dropDuplicatesWithinWatermark(["seq"]).select("seq", "user_id", "item_id", "category_id", "epoch_s", "ts")
@@ -89,14 +91,14 @@ def behavior_records_stream(raw: DataFrame, retention: str = "1 hour") -> DataFr
     return arrived.dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")
 
 
-def hourly_page_views_stream(raw: DataFrame, delay: int = 3600) -> DataFrame:
+def hourly_page_views_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
     views = page_view_stream(raw, delay)
     return views.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("pv")).select(
         F.unix_seconds(F.col("window.end")).alias("window_end"), "pv"
     )
 
 
-def hourly_visitors_stream(raw: DataFrame, delay: int = 3600) -> DataFrame:
+def hourly_visitors_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
     views = raw.where(
         is_exactly("behavior", "pv") & F.col("epoch_s").isNotNull() & F.col("user_id").isNotNull()
     )
@@ -107,7 +109,7 @@ def hourly_visitors_stream(raw: DataFrame, delay: int = 3600) -> DataFrame:
     )
 
 
-def bitmap_visitors_stream(raw: DataFrame, delay: int = 3600, bits: int = 1 << 29) -> DataFrame:
+def bitmap_visitors_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR, bits: int = 1 << 29) -> DataFrame:
     """Update-mode distinct bitmap offsets per hour (emitted after every batch)."""
     views = raw.where(
         is_exactly("behavior", "pv") & F.col("epoch_s").isNotNull() & F.col("user_id").isNotNull()
@@ -122,9 +124,16 @@ def bitmap_visitors_stream(raw: DataFrame, delay: int = 3600, bits: int = 1 << 2
     )
 
 
-def item_counts_stream(raw: DataFrame, delay: int = 0) -> DataFrame:
-    views = page_view_stream(raw, max(delay, 1))
-    return sliding_counts_stream(views, "epoch_s", 3600, 300, ["item_id"], delay)
+def item_counts_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
+    """Sliding item view counts, emitted once each window is final.
+
+    Deduplication already owns the watermark on ``ts``, so the twelve windows
+    per view use ``window()`` on that same column."""
+    views = page_view_stream(raw, delay)
+    counts = views.groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    return counts.select(F.unix_seconds(F.col("window.end")).alias("window_end"), "item_id", "cnt")
 
 
 def rank_items(counts: DataFrame, n: int = 3) -> DataFrame:
