@@ -111,7 +111,7 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
         raw.withColumn("_tok", tok)
         .withColumn(
             "epoch_s",
-            F.when(F.size("_tok") >= 7, parse_log_time(F.col("_tok")[3])),
+            F.when(F.size("_tok") >= 7, parse_log_time(F.get(F.col("_tok"), 3))),
         )
         .withColumn(
             "reason",
@@ -127,11 +127,11 @@ def ingest_access_log(raw: DataFrame, on_error: str = "quarantine") -> Ingested:
     valid, rejected = _split(parsed, F.col("_reason"), on_error, "access log")
     valid = valid.select(
         "seq",
-        F.col("_tok")[0].alias("ip"),
-        F.col("_tok")[1].alias("user_id"),
+        F.get(F.col("_tok"), 0).alias("ip"),
+        F.get(F.col("_tok"), 1).alias("user_id"),
         F.timestamp_seconds("epoch_s").alias("ts"),
-        F.col("_tok")[5].alias("method"),
-        F.col("_tok")[6].alias("url"),
+        F.get(F.col("_tok"), 5).alias("method"),
+        F.get(F.col("_tok"), 6).alias("url"),
     )
     rejected = rejected.select("seq", "line", "reason")
     return Ingested(valid, rejected)
@@ -234,6 +234,38 @@ def ingest_receipts(raw: DataFrame, on_error: str = "quarantine") -> Ingested:
     return Ingested(valid, rejected)
 
 
+BEHAVIOR_FIELDS = [
+    ("user_id", "bigint"),
+    ("item_id", "bigint"),
+    ("category_id", "int"),
+    ("behavior", "string"),
+    ("epoch_s", "bigint"),
+]
+
+
+def parse_behavior_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Behavior records from comma-separated text (five fields, extra ones
+    ignored): typed columns plus ``reason`` for lines that do not parse.
+
+    Numbers are stripped of spaces before the cast, text is kept as written,
+    and an empty field is null (the inverse of :func:`behavior_line`).  A
+    line with fewer than five fields, or a non-empty field that is not a
+    number where one is expected, gets reason ``unparsable``.
+    """
+    parts = F.split(F.col(value_col), ",", -1)
+    out = lines.withColumn("_parts", parts)
+    bad = F.size("_parts") < 5
+    for i, (name, dtype) in enumerate(BEHAVIOR_FIELDS):
+        raw = F.when(stripped(F.get(F.col("_parts"), i)) != "", stripped(F.get(F.col("_parts"), i)))
+        if dtype == "string":
+            field = F.get(F.col("_parts"), i)
+            out = out.withColumn(name, F.when(field != "", field))
+        else:
+            out = out.withColumn(name, raw.try_cast(dtype))
+            bad = bad | (raw.isNotNull() & F.col(name).isNull())
+    return out.withColumn("reason", F.when(bad, F.lit("unparsable"))).drop("_parts")
+
+
 def behavior_line(df: DataFrame) -> Column:
     """Comma-separated text of a behavior record; a null field is empty text."""
     fields = ["user_id", "item_id", "category_id", "behavior", "epoch_s"]

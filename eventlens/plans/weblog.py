@@ -20,7 +20,7 @@ def access_log(spark: SparkSession, base: str) -> DataFrame:
 def hits(raw: DataFrame) -> DataFrame:
     """Valid log lines as (seq, url, epoch_s)."""
     parsed = parse_access_log(raw).where(F.col("reason").isNull())
-    return parsed.select("seq", F.col("_tok")[6].alias("url"), "epoch_s")
+    return parsed.select("seq", F.get(F.col("_tok"), 6).alias("url"), "epoch_s")
 
 
 def ingest_access_log(spark: SparkSession, base: str) -> DataFrame:

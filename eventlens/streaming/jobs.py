@@ -153,7 +153,7 @@ def item_report(ranked: DataFrame) -> DataFrame:
 
 def hits_stream(lines: DataFrame) -> DataFrame:
     parsed = parse_access_log(lines)
-    return parsed.select("seq", "line", "reason", F.col("_tok")[6].alias("url"), "epoch_s")
+    return parsed.select("seq", "line", "reason", F.get(F.col("_tok"), 6).alias("url"), "epoch_s")
 
 
 def url_counts_stream(lines: DataFrame, delay: int = 1, lateness: int = 60, mode: str = "final") -> DataFrame:

@@ -88,8 +88,11 @@ def route_outputs(
     checkpoint: str,
     output_mode: str = "append",
     trigger: str | None = "availableNow",
+    all_rows_path: str | None = None,
 ) -> StreamingQuery:
-    """Send each tag's rows of every micro-batch to its own table."""
+    """Send each tag's rows of every micro-batch to its own table; with
+    ``all_rows_path`` also keep every row there (an upsert table for
+    :func:`read_latest`)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -98,6 +101,10 @@ def route_outputs(
                 batch.where(F.col(tag_col) == F.lit(tag)).write.mode("overwrite").parquet(
                     _batch_path(path, batch_id)
                 )
+            if all_rows_path:
+                batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                    _batch_path(all_rows_path, batch_id)
+                )
         finally:
             batch.unpersist()
 

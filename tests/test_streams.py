@@ -183,3 +183,20 @@ def test_tx_matches_and_reconcile(spark, sf_small, work):
     run(sinks.write_append(jobs.tx_reconcile_stream(o2, r2), out, os.path.join(work, "ckpt2")))
     got = spark.read.parquet(out).where(F.col("tx_id") != "sentinel")
     same(got, payments.tx_reconcile(spark, sf_small))
+
+
+def test_restart_from_checkpoint_counts_once(spark, sf_small, work):
+    """Stop after part of the input, add the rest, resume: same as one run."""
+    table = read_feed(spark, sf_small, "user_behavior")
+    median = table.approxQuantile("seq", [0.5], 0.0)[0]
+    folder = os.path.join(work, "in")
+    table.where(F.col("seq") < median).coalesce(1).write.parquet(os.path.join(folder, "slice-000"))
+    source = spark.readStream.schema(FEED_SCHEMAS["user_behavior"]).option("maxFilesPerTrigger", 1)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    run(sinks.write_append(jobs.hourly_page_views_stream(source.parquet(os.path.join(folder, "slice-*"))), out, ckpt))
+    table.where(F.col("seq") >= median).coalesce(1).write.parquet(os.path.join(folder, "slice-001"))
+    sentinel = spark.createDataFrame([SENTINELS["user_behavior"]], FEED_SCHEMAS["user_behavior"])
+    sentinel.coalesce(1).write.parquet(os.path.join(folder, "slice-002"))
+    run(sinks.write_append(jobs.hourly_page_views_stream(source.parquet(os.path.join(folder, "slice-*"))), out, ckpt))
+    got = spark.read.parquet(out).where(F.col("window_end") < FAR)
+    same(got, behavior.page_view_counts(spark, sf_small))
