@@ -92,7 +92,8 @@ def _chain_bursts(within: int):
                 start, last, n = t, t, 1
             else:
                 last, n = t, n + 1
-        if start is not None:
+        cancel_at = pdf["cancel_at"].iloc[0]
+        if start is not None and not (pd.notna(cancel_at) and cancel_at <= start + within):
             out.append((start, last, n))
         user = int(pdf["user_id"].iloc[0])
         rows = [(user, int(a), int(b), int(c)) for a, b, c in out if c >= 2]
@@ -105,8 +106,8 @@ def login_fail_bursts(
     df: DataFrame, within: int = WITHIN, min_fails: int = 2, time_chunk: int = TIME_CHUNK
 ) -> DataFrame:
     """One alert per burst: a failure opens a burst spanning ``[t0, t0 + within]``;
-    failures inside it join, a non-failure inside it cancels it, and the first
-    row after it closes it and is scanned afresh.
+    failures inside it join, a non-failure inside it cancels it with no alert,
+    and the first row after it closes it and is scanned afresh.
 
     Any non-failure, and any gap over ``within``, leaves no burst open, so the
     user's failures split into independent runs.  A run spanning at most
@@ -130,21 +131,26 @@ def login_fail_bursts(
     runs = with_running(
         rows, ["user_id"], "_ord", floor_div("epoch_s", time_chunk),
         {"_run": ("max", F.col("_start"))},
-    ).where("is_fail")
+    ).where(F.col("_run").isNotNull())
+    # Each run carries the non-failures that follow it up to the next run; the
+    # earliest of them ended the run and cancels its last burst if it falls
+    # inside that burst's span.
     stats = runs.groupBy("user_id", "_run").agg(
-        F.min("epoch_s").alias("first_fail_s"),
-        F.max("epoch_s").alias("last_fail_s"),
-        F.count(F.lit(1)).alias("fails"),
-    )
-    short = stats.where(F.col("last_fail_s") - F.col("first_fail_s") <= within).select(
-        "user_id", "first_fail_s", "last_fail_s", "fails"
-    )
-    long_runs = stats.where(F.col("last_fail_s") - F.col("first_fail_s") > within).select(
-        "user_id", "_run"
+        F.min(F.when(F.col("is_fail"), F.col("epoch_s"))).alias("first_fail_s"),
+        F.max(F.when(F.col("is_fail"), F.col("epoch_s"))).alias("last_fail_s"),
+        F.count_if(F.col("is_fail")).alias("fails"),
+        F.min(F.when(~F.col("is_fail"), F.col("epoch_s"))).alias("cancel_at"),
     )
+    is_short = F.col("last_fail_s") - F.col("first_fail_s") <= within
+    short = stats.where(
+        is_short
+        & (F.col("cancel_at").isNull() | (F.col("cancel_at") > F.col("first_fail_s") + within))
+    ).select("user_id", "first_fail_s", "last_fail_s", "fails")
+    long_runs = stats.where(~is_short).select("user_id", "_run", "cancel_at")
     chained = (
-        runs.join(long_runs, ["user_id", "_run"], "left_semi")
-        .select("user_id", "_run", "seq", "epoch_s")
+        runs.where("is_fail")
+        .join(long_runs, ["user_id", "_run"])
+        .select("user_id", "_run", "seq", "epoch_s", "cancel_at")
         .groupBy("user_id", "_run")
         .applyInPandas(_chain_bursts(within), BURST_SCHEMA)
     )

@@ -111,6 +111,8 @@ def test_login_cases(spark):
         ([(f, 10), (s, 10), (f, 11)], [], [], []),
         ([(f, 14), (f, 10)], [(14, 10)], [], []),
         ([(f, 10), (s, 13), (f, 11)], [], [(10, 11)], [(10, 11, 2)]),
+        ([(f, 10), (f, 11), (s, 12)], [(10, 11)], [(10, 11)], []),
+        ([(f, 10), (f, 11), (s, 13)], [(10, 11)], [(10, 11)], [(10, 11, 2)]),
     ]
     for spec, pairs, pattern, bursts in cases:
         df = _logins(spark, spec)
@@ -125,6 +127,12 @@ def test_long_failure_run_splits_into_bursts(spark):
     assert got == [(0, 2, 3), (3, 5, 3), (6, 8, 2)]
 
 
+def test_success_cancels_last_burst_of_long_run(spark):
+    df = _logins(spark, [("f", 0), ("f", 2), ("f", 3), ("f", 4), ("s", 5), ("f", 9), ("f", 10)])
+    got = rows(logins.login_fail_bursts(df), "first_fail_s", "last_fail_s", "fails")
+    assert got == [(0, 2, 2), (9, 10, 2)]
+
+
 def _orders(spark, spec):
     data = [(i, 1, e, "tx" if e == "pay" else "", t) for i, (e, t) in enumerate(spec)]
     return spark.createDataFrame(data, "seq bigint, order_id bigint, event_type string, tx_id string, epoch_s bigint")
