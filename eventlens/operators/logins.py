@@ -11,10 +11,11 @@ so an attacked account does not end up in a single task.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from eventlens.functions.columns import SECONDS_PER_DAY, floor_div, is_exactly
 from eventlens.operators.scan import with_previous, with_running
@@ -69,41 +70,119 @@ def login_fail_pattern(df: DataFrame, within: int = WITHIN, time_chunk: int = TI
     return _alerts(rows.where(hit), "login fail")
 
 
-BURST_SCHEMA = StructType(
+CHAIN_CHUNK = 3600
+
+_RUN = ["user_id", "run_s", "run_seq"]
+
+CHUNK_STARTS_SCHEMA = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("run_s", LongType()),
+        StructField("run_seq", LongType()),
+        StructField("_chunk", LongType()),
+        StructField("entering", LongType()),
+        StructField("exit_s", LongType()),
+        StructField("starts", ArrayType(LongType())),
+    ]
+)
+
+CHOSEN_SCHEMA = StructType(
     [
         StructField("user_id", LongType()),
-        StructField("first_fail_s", LongType()),
-        StructField("last_fail_s", LongType()),
-        StructField("fails", LongType()),
+        StructField("run_s", LongType()),
+        StructField("run_seq", LongType()),
+        StructField("_chunk", LongType()),
+        StructField("entering", LongType()),
     ]
 )
 
 
-def _chain_bursts(within: int):
-    def split(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["epoch_s", "seq"])
-        times = pdf["epoch_s"].to_numpy()
-        out, start, last, n = [], None, None, 0
-        for t in times:
-            if start is not None and t > start + within:
-                out.append((start, last, n))
-                start = None
-            if start is None:
-                start, last, n = t, t, 1
-            else:
-                last, n = t, n + 1
-        cancel_at = pdf["cancel_at"].iloc[0]
-        if start is not None and not (pd.notna(cancel_at) and cancel_at <= start + within):
-            out.append((start, last, n))
-        user = int(pdf["user_id"].iloc[0])
-        rows = [(user, int(a), int(b), int(c)) for a, b, c in out if c >= 2]
-        return pd.DataFrame(rows, columns=["user_id", "first_fail_s", "last_fail_s", "fails"])
-
-    return split
+def _chunk_starts(within: int, chunk_len: int):
+    """Burst starts inside one chunk of a failure run, for every state the chunk
+    can be entered in: no open burst (0) or a burst opened ``k`` seconds before
+    the chunk (``1 <= k <= within``); older bursts are closed by any row here."""
+
+    def starts(pdf: pd.DataFrame) -> pd.DataFrame:
+        times = np.sort(pdf["epoch_s"].to_numpy(dtype=np.int64))
+        chunk = int(pdf["_chunk"].iloc[0])
+        begin = chunk * chunk_len
+        rows = []
+        for k in range(within + 1):
+            i = 0 if k == 0 else int(np.searchsorted(times, begin - k + within, "right"))
+            found = []
+            while i < len(times):
+                found.append(int(times[i]))
+                i = int(np.searchsorted(times, times[i] + within, "right"))
+            exit_s = found[-1] if found else begin - k
+            rows.append((k, exit_s, found))
+        out = pd.DataFrame(rows, columns=["entering", "exit_s", "starts"])
+        for col in _RUN:
+            out[col] = int(pdf[col].iloc[0])
+        out["_chunk"] = chunk
+        return out[[f.name for f in CHUNK_STARTS_SCHEMA.fields]]
+
+    return starts
+
+
+def _choose_entering(within: int, chunk_len: int):
+    """Walk one run's chunks in order (one row per chunk and entering state) and
+    keep the state each chunk is actually entered in."""
+
+    def choose(pdf: pd.DataFrame) -> pd.DataFrame:
+        exits = {(int(c), int(k)): int(e) for c, k, e in zip(pdf["_chunk"], pdf["entering"], pdf["exit_s"])}
+        state, rows = 0, []
+        for chunk in sorted({c for c, _ in exits}):
+            rows.append((chunk, state))
+            gap = (chunk + 1) * chunk_len - exits[(chunk, state)]
+            state = gap if gap <= within else 0
+        out = pd.DataFrame(rows, columns=["_chunk", "entering"])
+        for col in _RUN:
+            out[col] = int(pdf[col].iloc[0])
+        return out[[f.name for f in CHOSEN_SCHEMA.fields]]
+
+    return choose
+
+
+def _split_long_runs(fails: DataFrame, within: int, chunk_len: int) -> DataFrame:
+    """Bursts of failure runs longer than one burst span.
+
+    The split is greedy (the next burst opens at the first failure past the
+    open one's span), so it is found per chunk of ``chunk_len`` seconds for all
+    ``within + 1`` entering states at once, then a fold over one row per chunk
+    picks the real state.  Each failure then joins its burst start, which lies
+    at most ``within`` seconds before it.
+    """
+    chunked = fails.withColumn("_chunk", floor_div("epoch_s", chunk_len))
+    per_chunk = chunked.select(*_RUN, "_chunk", "epoch_s").groupBy(*_RUN, "_chunk").applyInPandas(
+        _chunk_starts(within, chunk_len), CHUNK_STARTS_SCHEMA
+    )
+    chosen = (
+        per_chunk.select(*_RUN, "_chunk", "entering", "exit_s")
+        .groupBy(*_RUN)
+        .applyInPandas(_choose_entering(within, chunk_len), CHOSEN_SCHEMA)
+    )
+    starts = per_chunk.join(chosen, [*_RUN, "_chunk", "entering"], "left_semi").select(
+        *_RUN, F.explode("starts").alias("start_s")
+    )
+    candidates = fails.select(
+        *_RUN, "epoch_s",
+        F.explode(F.sequence(F.col("epoch_s") - within, F.col("epoch_s"))).alias("start_s"),
+    )
+    return (
+        candidates.join(starts, [*_RUN, "start_s"])
+        .groupBy(*_RUN, "start_s")
+        .agg(F.max("epoch_s").alias("last_fail_s"), F.count(F.lit(1)).alias("fails"))
+        .select("user_id", F.col("start_s").alias("first_fail_s"), "last_fail_s", "fails",
+                F.struct(F.col("run_s").alias("epoch_s"), F.col("run_seq").alias("seq")).alias("_run"))
+    )
 
 
 def login_fail_bursts(
-    df: DataFrame, within: int = WITHIN, min_fails: int = 2, time_chunk: int = TIME_CHUNK
+    df: DataFrame,
+    within: int = WITHIN,
+    min_fails: int = 2,
+    time_chunk: int = TIME_CHUNK,
+    chain_chunk: int = CHAIN_CHUNK,
 ) -> DataFrame:
     """One alert per burst: a failure opens a burst spanning ``[t0, t0 + within]``;
     failures inside it join, a non-failure inside it cancels it with no alert,
@@ -112,9 +191,12 @@ def login_fail_bursts(
     Any non-failure, and any gap over ``within``, leaves no burst open, so the
     user's failures split into independent runs.  A run spanning at most
     ``within`` seconds is exactly one burst and is finished with an aggregate;
-    only longer runs (sustained attacks) need the sequential split, done per run
-    with a small pandas function.
+    only longer runs (sustained attacks) need the greedy split, which works on
+    chunks of ``chain_chunk`` seconds so one attacked account is spread over
+    many tasks.  ``chain_chunk`` must exceed ``within``.
     """
+    if chain_chunk <= within:
+        raise ValueError("chain_chunk must exceed within")
     flagged = _flagged(df)
     rows = with_previous(
         flagged, ["user_id"], ["epoch_s", "seq"], floor_div("epoch_s", time_chunk),
@@ -146,13 +228,18 @@ def login_fail_bursts(
         is_short
         & (F.col("cancel_at").isNull() | (F.col("cancel_at") > F.col("first_fail_s") + within))
     ).select("user_id", "first_fail_s", "last_fail_s", "fails")
-    long_runs = stats.where(~is_short).select("user_id", "_run", "cancel_at")
-    chained = (
+    long_runs = stats.where(~is_short).select("user_id", "_run")
+    long_fails = (
         runs.where("is_fail")
-        .join(long_runs, ["user_id", "_run"])
-        .select("user_id", "_run", "seq", "epoch_s", "cancel_at")
-        .groupBy("user_id", "_run")
-        .applyInPandas(_chain_bursts(within), BURST_SCHEMA)
+        .join(long_runs, ["user_id", "_run"], "left_semi")
+        .select("user_id", F.col("_run.epoch_s").alias("run_s"), F.col("_run.seq").alias("run_seq"),
+                "epoch_s")
+    )
+    chained = (
+        _split_long_runs(long_fails, within, chain_chunk)
+        .join(stats.select("user_id", "_run", "cancel_at"), ["user_id", "_run"])
+        .where(F.col("cancel_at").isNull() | (F.col("cancel_at") > F.col("first_fail_s") + within))
+        .select("user_id", "first_fail_s", "last_fail_s", "fails")
     )
     bursts = short.unionByName(chained).where(F.col("fails") >= min_fails)
     return bursts.select(

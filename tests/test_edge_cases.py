@@ -1,5 +1,7 @@
 """Hand-worked cases on small rows built by each test."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import bitmap_offset, utc_text
@@ -127,6 +129,39 @@ def test_long_failure_run_splits_into_bursts(spark):
     assert got == [(0, 2, 3), (3, 5, 3), (6, 8, 2)]
 
 
+def _bursts_by_scan(spec, within=2):
+    """Row-by-row scan of one user's attempts, in (time, seq) order."""
+    out, start = [], None
+    for _, (kind, t) in sorted(enumerate(spec), key=lambda r: (r[1][1], r[0])):
+        if start is not None and t > start[0] + within:
+            out.append(start)
+            start = None
+        if start is None:
+            if kind == "f":
+                start = [t, t, 1]
+        elif kind == "f":
+            start[1:] = [t, start[2] + 1]
+        else:
+            start = None
+    if start is not None:
+        out.append(start)
+    return sorted(tuple(b) for b in out if b[2] >= 2)
+
+
+def test_long_runs_match_a_scan_for_any_chunk_length(spark):
+    rng = random.Random(7)
+    spec = []
+    t = 0
+    for _ in range(400):
+        t += rng.choice([0, 1, 1, 1, 2, 2, 3, 5])
+        spec.append(("s" if rng.random() < 0.04 else "f", t))
+    want = _bursts_by_scan(spec)
+    df = _logins(spark, spec).cache()
+    for chunk in (3, 4, 7, 50, 3600):
+        got = rows(logins.login_fail_bursts(df, chain_chunk=chunk), "first_fail_s", "last_fail_s", "fails")
+        assert got == want, chunk
+
+
 def test_success_cancels_last_burst_of_long_run(spark):
     df = _logins(spark, [("f", 0), ("f", 2), ("f", 3), ("f", 4), ("s", 5), ("f", 9), ("f", 10)])
     got = rows(logins.login_fail_bursts(df), "first_fail_s", "last_fail_s", "fails")
