@@ -53,6 +53,7 @@ BATCH_JOBS = {
     "login_fail_pattern_alerts": ("logins", "login_fail_pattern_alerts"),
     "login_fail_bursts": ("logins", "login_fail_bursts"),
     "login_alert_daily": ("logins", "login_alert_daily"),
+    "login_attack_sources": ("logins", "login_attack_sources"),
     "order_timeouts": ("orders", "order_timeouts"),
     "order_status": ("orders", "order_status"),
     "order_deadline_check": ("orders", "order_deadline_check"),

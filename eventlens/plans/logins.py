@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import day_of_seconds
+from eventlens.functions.columns import day_of_seconds, is_exactly
 from eventlens.operators import logins
 from eventlens.operators.ingest import ingest_logins as _ingest
 from eventlens.sources.tables import read_feed
@@ -46,3 +46,25 @@ def login_alert_daily(spark: SparkSession, base: str) -> DataFrame:
         F.min("last_fail_s").alias("first_alert_s"),
         F.max("last_fail_s").alias("last_alert_s"),
     )
+
+
+def login_attack_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Per client address and UTC day with at least one failure: failed and total
+    attempts, distinct accounts that failed from it, first and last failure time.
+
+    Shows where attacks come from; a count-and-distinct aggregate, so a hot
+    address is combined map-side and its distinct accounts spread by account.
+    """
+    rows = login_events(spark, base).where(F.col("epoch_s").isNotNull())
+    fail = is_exactly("event_type", "fail")
+    return (
+        rows.groupBy("ip", day_of_seconds("epoch_s").alias("day"))
+        .agg(
+            F.count_if(fail).alias("fails"),
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_distinct(F.when(fail, F.col("user_id"))).alias("accounts"),
+            F.min(F.when(fail, F.col("epoch_s"))).alias("first_fail_s"),
+            F.max(F.when(fail, F.col("epoch_s"))).alias("last_fail_s"),
+        )
+        .where(F.col("fails") > 0)
+    )
