@@ -87,7 +87,12 @@ def window_sums(
     stop_end = _floor_to(p + F.lit(size), slide) + F.lit(slide)
     panes = panes.select(
         *keys, *measures, first_end.alias("_first"), stop_end.alias("_stop")
-    ).where(F.col("_first") < F.col("_stop"))
+    )
+    if size < slide:
+        # Only windows with gaps between them can miss a pane.  The filter is
+        # left out otherwise: it reads grouping keys alone, so it would be
+        # pushed below the aggregation and re-derive the time of every row.
+        panes = panes.where(F.col("_first") < F.col("_stop"))
 
     windows_per_pane = size // slide + 1
     if method == "auto":
@@ -129,6 +134,12 @@ def window_sums(
             F.filter(F.array(plus, minus), lambda ev: ev["at"] < bend)
         ).alias("_ev"),
     ).select(*keys, "_b", "_ev.*")
+    # The stage after this shuffle expands each run into up to `slides` output
+    # rows, so its work is far larger than its shuffled input.  A fixed
+    # partition count keeps adaptive execution from merging it into a few
+    # tasks sized by the small input; the window reuses this partitioning.
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = events.repartition(parts, *keys, "_b")
 
     order = Window.partitionBy(*keys, "_b").orderBy("at")
     upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
