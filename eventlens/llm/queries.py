@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.hamming_search import nearest_codes, sign_code
+from eventlens.llm.language_id import identify_language
 from eventlens.llm.line_dedup import remove_repeated_lines
+from eventlens.llm.mixing import mix_domains
 from eventlens.llm.ngram_join import ngram_components
 from eventlens.llm.sentence_dedup import remove_repeated_sentences
 from eventlens.llm.shared import read_table
 
+CLEAN_MIX = {"clean": 0.92, "poor": 0.06, "toxic": 0.02}
+
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the sentence spans that occur earlier in the corpus."""
@@ -38,3 +42,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % or more of their four-word runs."""
     return ngram_components(read_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled documents' domain: toxic, poor or clean."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "clean").when(F.col("quality") == 0, "poor")
+    return read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take each document for a mix of mostly clean text."""
+    docs, labels = read_table(spark, folder, "documents"), labelled_domains(spark, folder)
+    rated, domains = mix_domains(docs, labels, CLEAN_MIX)
+    return rated.select(
+        "doc_id", "tokens", *[F.get("shares", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(domains)], "rate"
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a network that never learns from a quarter of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    found = identify_language(docs.drop("lang"), docs.where(~F.col("held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
