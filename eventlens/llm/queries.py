@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.disclosure import KINDS, personal_data
 from eventlens.llm.hamming_search import nearest_codes, sign_code
 from eventlens.llm.language_id import identify_language
 from eventlens.llm.line_dedup import remove_repeated_lines
@@ -65,3 +66,18 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     found = identify_language(docs.drop("lang"), docs.where(~F.col("held_out")))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = personal_data(read_table(spark, folder, "documents"))
+    text = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    count = lambda kind: F.size(F.filter("identifiers", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(text("identifiers"), 256).alias("base_sha256"),
+        F.concat_ws(",", *[F.when(F.size(c) > 0, text(c)) for c in ("identifiers", "words")]).alias("spans"),
+    )
