@@ -181,11 +181,14 @@ def target_rates(marked: DataFrame, domains: list[str], weights: dict[str, float
     return marked.withColumn("rate", _rate(steps))
 
 
-def mix_domains(docs: DataFrame, labels: DataFrame, weights: dict[str, float], id_col: str = "doc_id",
-                text_col: str = "text") -> tuple[DataFrame, list[str]]:
-    """(id, tokens, shares, rate) for every document, and the domains that ``shares`` follow."""
-    marked, domains = domain_posteriors(docs.select(id_col, text_col), labels, id_col, text_col)
-    return target_rates(stored(marked.drop(text_col), "posteriors"), domains, weights), domains
+def mix_domains(
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float], carry: list[str], text_col: str = "text"
+) -> tuple[DataFrame, list[str]]:
+    """The columns ``carry`` of every document with ``tokens``, ``shares`` and ``rate``, and
+    the domains that ``shares`` follow.  The id column is ``doc_id``."""
+    marked, domains = domain_posteriors(docs, labels, text_col=text_col)
+    carried = [c for c in carry if c not in ("tokens", "shares", "rate")]
+    return target_rates(stored(marked.select(*carried, "tokens", "shares"), "posteriors"), domains, weights), domains
 
 
 def copies(rate: Column, id_col: str = "doc_id") -> Column:

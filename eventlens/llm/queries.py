@@ -15,6 +15,7 @@ from eventlens.llm.language_id import identify_language
 from eventlens.llm.line_dedup import remove_repeated_lines
 from eventlens.llm.mixing import mix_domains
 from eventlens.llm.ngram_join import ngram_components
+from eventlens.llm.piece_sampling import sample_segmentations
 from eventlens.llm.sentence_dedup import remove_repeated_sentences
 from eventlens.llm.shared import read_table
 
@@ -54,7 +55,7 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to take each document for a mix of mostly clean text."""
     docs, labels = read_table(spark, folder, "documents"), labelled_domains(spark, folder)
-    rated, domains = mix_domains(docs, labels, CLEAN_MIX)
+    rated, domains = mix_domains(docs, labels, CLEAN_MIX, ["doc_id"])
     return rated.select(
         "doc_id", "tokens", *[F.get("shares", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(domains)], "rate"
     )
@@ -81,3 +82,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(text("identifiers"), 256).alias("base_sha256"),
         F.concat_ws(",", *[F.when(F.size(c) > 0, text(c)) for c in ("identifiers", "words")]).alias("spans"),
     )
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document: a row for each."""
+    return sample_segmentations(read_table(spark, folder, "documents"), k=2)
