@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 5_000
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1).astype(np.uint8)
+_BY_BITS = [np.flatnonzero(_BITS == n) for n in range(9)]
 
 
 def sign_code(vector: Column) -> Column:
@@ -50,13 +51,12 @@ class SegmentIndex:
         ]
 
     def at_radius(self, query: np.ndarray, radius: int) -> np.ndarray:
-        """Rows with at least one segment at exactly ``radius`` from the query's."""
-        found = []
+        """Marks the rows with at least one segment at exactly ``radius`` from the query's."""
+        found = np.zeros(len(self.codes), dtype=bool)
         for value, order, starts in zip(query, self.order, self.starts):
-            for near in np.flatnonzero(_BITS[np.arange(256) ^ value] == radius):
-                if starts[near] < starts[near + 1]:
-                    found.append(order[starts[near] : starts[near + 1]])
-        return np.unique(np.concatenate(found)) if found else np.empty(0, dtype=np.int64)
+            for near in _BY_BITS[radius] ^ value:
+                found[order[starts[near] : starts[near + 1]]] = True
+        return found
 
     def nearest(self, query: np.ndarray, own: int, ids: np.ndarray, k: int) -> tuple:
         """Ids and distances of the ``k`` nearest rows but ``own``, by distance, then id."""
@@ -64,8 +64,7 @@ class SegmentIndex:
         seen = np.zeros(len(ids), dtype=bool)
         near_ids, near = np.empty(0, dtype=ids.dtype), np.empty(0, dtype=np.int64)
         for radius in range(9):
-            rows = self.at_radius(query, radius)
-            rows = rows[~seen[rows]]
+            rows = np.flatnonzero(self.at_radius(query, radius) & ~seen)
             seen[rows] = True
             rows = rows[ids[rows] != own]
             distance = _BITS[self.codes[rows] ^ query].sum(axis=1, dtype=np.int64)
@@ -114,10 +113,13 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         return pd.concat(found)
 
     keys = ["bits", "shard", "block"]
+    # A fixed number of tasks: the rows are few bytes but take long, so they must not be merged.
+    tasks = shards * blocks
     near = (
         dealt(codes, "shard", shards, "block", blocks)
+        .repartition(tasks, *keys)
         .groupBy(*keys)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*keys))
+        .cogroup(dealt(queries, "block", blocks, "shard", shards).repartition(tasks, *keys).groupBy(*keys))
         .applyInPandas(search, "query long, neighbor long, distance long")
     )
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbor"))
