@@ -33,6 +33,7 @@ from eventlens.llm.shared import stored
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 32 << 20
+MOST_TASKS = 10_000
 # Signatures and layouts of the ZIP records that the reader needs.
 _END, _END_SIZE = b"PK\x05\x06", 22
 _LOCATOR, _LOCATOR_SIZE = b"PK\x06\x07", 20
@@ -260,7 +261,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                 yield _record_frame(rows)
 
-    return archives.select("archive").repartition("archive").mapInPandas(
+    # One short row stands for a whole archive, so the number of tasks is set and not left to
+    # row sizes; it stays in bounds for any number of archives.
+    tasks = min(max(1, archives.count()), MOST_TASKS)
+    return archives.select("archive").repartition(tasks).mapInPandas(
         unpack,
         "page_id long, url string, record_type string, payload_digest string, payload_bytes long,"
         " refers_to long, payload binary",
