@@ -67,6 +67,10 @@ BATCH_JOBS = {
     "unmatched_receipts": ("payments", "unmatched_receipts"),
     "tx_reconcile_summary": ("payments", "tx_reconcile_summary"),
     "late_arrivals": ("quality", "late_arrivals"),
+    "rejected_records": ("landing", "rejected_records"),
+    "user_sessions": ("shoppers", "user_sessions"),
+    "purchase_funnel": ("shoppers", "purchase_funnel"),
+    "user_retention": ("shoppers", "user_retention"),
 }
 
 
@@ -92,8 +96,8 @@ def _behavior(spark, args):
         return _feed(spark, args, "user_behavior"), None
     lines = sinks.read_kafka_lines(spark, args.kafka, args.topic, "earliest")
     parsed = parse_behavior_lines(lines)
-    rejects = parsed.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
-    return parsed.where(F.col("reason").isNull()).drop("reason", "value", "partition", "arrival_ts"), rejects
+    rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "seq", "value", "reason")
+    return parsed.where(F.col("reason").isNull()).drop("reason", "value", "arrival_ts"), rejects
 
 
 def run_stream(job: str, args) -> list:
@@ -191,6 +195,14 @@ def append_quality_report(spark: SparkSession, feeds: str, history: str) -> None
     report.write.mode("append").parquet(history)
 
 
+def run_landing(args) -> None:
+    """Write valid rows and rejects of the chosen feeds, or of all."""
+    from eventlens.plans.landing import FEEDS, land_feeds
+
+    names = args.query.split(",") if args.query else list(FEEDS)
+    land_feeds(session("land"), args.feeds, args.output, names, args.on_error)
+
+
 STREAM_JOBS = [
     "hot_items", "hot_urls", "hot_urls_revise", "page_views", "unique_visitors", "bitmap_visitors",
     "behavior_dedup", "behavior_publish", "marketing_channel", "marketing_total", "ad_geo",
@@ -201,18 +213,22 @@ STREAM_JOBS = [
 
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="eventlens")
-    p.add_argument("job", help="a streaming job, 'batch', or 'quality_report'")
-    p.add_argument("query", nargs="?", help="batch query name (with 'batch')")
+    p.add_argument("job", help="a streaming job, 'batch', 'land', or 'quality_report'")
+    p.add_argument("query", nargs="?", help="batch query name (with 'batch'), or feeds to land, comma-separated")
     p.add_argument("--feeds", required=True, help="folder of the feeds")
     p.add_argument("--output", required=True, help="folder for result tables")
     p.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
     p.add_argument("--trigger", default="availableNow", help="'availableNow' or an interval like '1 minute'")
     p.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    p.add_argument("--on-error", default="quarantine", choices=["quarantine", "fail"],
+                   help="with 'land': set bad records aside, or stop at the first")
     p.add_argument("--kafka", help="bootstrap servers of the behavior topic")
     p.add_argument("--topic", default="user_behavior")
     args = p.parse_args(argv)
     if args.job == "batch":
         run_batch(args.query, args)
+    elif args.job == "land":
+        run_landing(args)
     elif args.job == "quality_report":
         append_quality_report(session("quality"), args.feeds, args.output)
     else:

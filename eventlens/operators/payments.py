@@ -14,7 +14,7 @@ the receipt lives in exactly one bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div
@@ -66,60 +66,39 @@ def tx_interval_join(
     return p.join(r, cond, "inner").select(*PAIR_COLUMNS)
 
 
-def _unmatched(pays: DataFrame, receipts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lone_pays = pays.join(pairs.select("pay_seq"), "pay_seq", "left_anti")
-    lone_receipts = receipt_rows(receipts).join(pairs.select("receipt_seq"), "receipt_seq", "left_anti")
-    return lone_pays, lone_receipts
+def _partners(pays: DataFrame, receipts: DataFrame, tolerance: int | None) -> Column:
+    """Join condition: equal transaction id and, with a tolerance, times that near."""
+    same = pays["tx_id"] == receipts["r_tx_id"]
+    if tolerance is None:
+        return same
+    return same & receipts["receipt_s"].between(pays["pay_s"] - F.lit(tolerance), pays["pay_s"] + F.lit(tolerance))
 
 
 def unmatched_pays(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Payments with no receipt of their tx_id within the tolerance."""
-    lone, _ = _unmatched(pays, receipts, tx_interval_join(pays, receipts, tolerance))
-    return lone
+    r = receipt_rows(receipts)
+    return pays.join(r, _partners(pays, r, tolerance), "left_anti")
 
 
 def unmatched_receipts(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Receipts with no payment of their tx_id within the tolerance."""
-    _, lone = _unmatched(pays, receipts, tx_interval_join(pays, receipts, tolerance))
-    return lone
+    r = receipt_rows(receipts)
+    return r.join(pays, _partners(pays, r, tolerance), "left_anti")
 
 
 def tx_reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int | None = TOLERANCE) -> DataFrame:
     """Matched pairs plus leftover payments and receipts, labelled in ``status``.
 
-    ``tolerance=None`` matches on the transaction id alone (a full outer join).
+    One full outer join; ``tolerance=None`` matches on the transaction id alone.
     """
-    if tolerance is None:
-        r = receipt_rows(receipts)
-        joined = pays.join(r, pays["tx_id"] == r["r_tx_id"], "full_outer")
-        status = (
-            F.when(F.col("pay_seq").isNull(), F.lit(UNMATCHED_RECEIPTS))
-            .when(F.col("receipt_seq").isNull(), F.lit(UNMATCHED_PAYS))
-            .otherwise(F.lit(MATCHED))
-        )
-        return joined.select(
-            F.coalesce(F.col("tx_id"), F.col("r_tx_id")).alias("tx_id"),
-            "order_id", "pay_s", "pay_seq", "pay_channel", "receipt_s", "receipt_seq",
-            status.alias("status"),
-        )
-    pairs = tx_interval_join(pays, receipts, tolerance)
-    lone_pays, lone_receipts = _unmatched(pays, receipts, pairs)
-    null_long = F.lit(None).cast("bigint")
-    null_str = F.lit(None).cast("string")
-    return (
-        pairs.withColumn("status", F.lit(MATCHED))
-        .unionByName(
-            lone_pays.select(
-                "tx_id", "order_id", "pay_s", "pay_seq", null_str.alias("pay_channel"),
-                null_long.alias("receipt_s"), null_long.alias("receipt_seq"),
-                F.lit(UNMATCHED_PAYS).alias("status"),
-            )
-        )
-        .unionByName(
-            lone_receipts.select(
-                F.col("r_tx_id").alias("tx_id"), null_long.alias("order_id"),
-                null_long.alias("pay_s"), null_long.alias("pay_seq"), "pay_channel",
-                "receipt_s", "receipt_seq", F.lit(UNMATCHED_RECEIPTS).alias("status"),
-            )
-        )
+    r = receipt_rows(receipts)
+    status = (
+        F.when(F.col("pay_seq").isNull(), F.lit(UNMATCHED_RECEIPTS))
+        .when(F.col("receipt_seq").isNull(), F.lit(UNMATCHED_PAYS))
+        .otherwise(F.lit(MATCHED))
+    )
+    return pays.join(r, _partners(pays, r, tolerance), "full_outer").select(
+        F.coalesce(F.col("tx_id"), F.col("r_tx_id")).alias("tx_id"),
+        "order_id", "pay_s", "pay_seq", "pay_channel", "receipt_s", "receipt_seq",
+        status.alias("status"),
     )

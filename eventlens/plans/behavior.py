@@ -120,20 +120,15 @@ def unique_visitors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bitmap_counts(views: DataFrame, bits: int = BITMAP_BITS) -> DataFrame:
-    """Distinct one-hash bitmap offsets per hour, via Spark's bitmap aggregates.
+    """Distinct one-hash bitmap offsets per hour: the bits that would be set.
 
-    Offsets are split into 32768-bit bitmap chunks; each (hour, chunk) bitmap is
-    built with map-side merging and the set bits are summed per hour, so memory
-    per hour is bounded by the bitmap size, not the number of users.
+    Counting distinct offsets gives the bitmap's count without building it, and
+    ships eight bytes for each visitor instead of a bitmap chunk.
     """
-    off = bitmap_offset("user_id", bits).alias("_off")
-    per_chunk = (
-        views.select(tumbling_end("epoch_s", HOUR).alias("window_end"), off)
-        .groupBy("window_end", F.bitmap_bucket_number("_off").alias("_chunk"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("_bits"))
-    )
-    return per_chunk.groupBy("window_end").agg(
-        F.sum(F.bitmap_count("_bits")).cast("bigint").alias("uv")
+    return (
+        views.select(tumbling_end("epoch_s", HOUR).alias("window_end"), bitmap_offset("user_id", bits).alias("_off"))
+        .groupBy("window_end")
+        .agg(F.count_distinct("_off").alias("uv"))
     )
 
 

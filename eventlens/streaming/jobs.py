@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.columns import bitmap_offset, is_exactly, stripped
+from eventlens.functions.columns import bitmap_offset, floor_div, is_exactly, stripped
 from eventlens.operators.ingest import parse_access_log
 from eventlens.operators.ranking import leaderboard_text, top_n
 from eventlens.operators.windows import tumbling_end
@@ -40,9 +40,18 @@ from eventlens.streaming.stateful import (
     SingleSlotReconcileProcessor,
 )
 
-ASCENDING = "1 millisecond"
-# The behavior feed delivers some rows up to three hours late; they still count.
+# How late the feeds deliver rows that still count (``late_arrivals`` measures it).
 LATE_BEHAVIOR = 3 * 3600
+LATE_MARKETING_MS = 3_600_000
+LATE_CLICKS = "2 hours"
+LATE_PAYMENTS = "1 minute"
+# Rows up to five seconds out of order are put back; a row equal to the watermark is late.
+LATE_LOGINS = "5001 milliseconds"
+
+
+def record_keys(df: DataFrame) -> list[str]:
+    """What identifies a record: offsets of a topic repeat in every partition."""
+    return ["partition", "seq"] if "partition" in df.columns else ["seq"]
 
 
 def _seconds(col: str = "epoch_s") -> Column:
@@ -81,14 +90,14 @@ def sliding_counts_stream(
 def page_view_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
     views = raw.where(is_exactly("behavior", "pv") & F.col("epoch_s").isNotNull())
     views = views.withColumn("ts", _seconds()).withWatermark("ts", f"{delay} seconds")
-    return views.dropDuplicatesWithinWatermark(["seq"]).select("seq", "user_id", "item_id", "category_id", "epoch_s", "ts")
+    return views.dropDuplicatesWithinWatermark(record_keys(raw)).select("seq", "user_id", "item_id", "category_id", "epoch_s", "ts")
 
 
 def behavior_records_stream(raw: DataFrame, retention: str = "1 hour") -> DataFrame:
     """Exactly-once landing: drop a record's redelivered copies that arrive
     within ``retention`` of it (arrival time), then forget it."""
     arrived = raw.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", retention)
-    return arrived.dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")
+    return arrived.dropDuplicatesWithinWatermark(record_keys(raw)).drop("_arrival")
 
 
 def hourly_page_views_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
@@ -186,7 +195,7 @@ def url_report(ranked: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- marketing
 
-def marketing_counts_stream(raw: DataFrame, by_channel: bool = True, delay_ms: int = 1) -> DataFrame:
+def marketing_counts_stream(raw: DataFrame, by_channel: bool = True, delay_ms: int = LATE_MARKETING_MS) -> DataFrame:
     cond = F.col("behavior").isNotNull() & (F.col("behavior") != "UNINSTALL")
     keys = ["channel", "behavior"] if by_channel else []
     if by_channel:
@@ -201,15 +210,24 @@ def marketing_counts_stream(raw: DataFrame, by_channel: bool = True, delay_ms: i
 # ---------------------------------------------------------------- ads
 
 def capped_clicks_stream(
-    raw: DataFrame, max_count: int = 100, reset: str = "event_day", delay: str = ASCENDING
+    raw: DataFrame, max_count: int = 100, reset: str = "event_day", delay: str = LATE_CLICKS
 ) -> DataFrame:
-    """Passing clicks and warning rows (``warning`` true) of the per-day cap."""
-    clicks = raw.withColumn("ts", _seconds()).withWatermark("ts", delay)
+    """Passing clicks and warning rows (``warning`` true) of the per-day cap.
+
+    ``reset="event_day"`` counts per UTC day of the click's own time, so replays
+    repeat; ``reset="wall_clock"`` counts per UTC day on which the click is processed.
+    """
+    second = F.unix_seconds(F.current_timestamp()) if reset == "wall_clock" else F.col("epoch_s")
+    known = F.col("user_id").isNotNull() & F.col("ad_id").isNotNull() & F.col("epoch_s").isNotNull()
+    clicks = (
+        raw.where(known).withColumn("period", floor_div(second, 86_400)).withColumn("ts", _seconds())
+        .withWatermark("ts", delay)
+    )
     return clicks.groupBy("user_id", "ad_id").transformWithStateInPandas(
-        ClickCapProcessor(max_count, reset),
+        ClickCapProcessor(max_count),
         CLICK_OUTPUT,
         "append",
-        "ProcessingTime" if reset == "wall_clock" else "None",
+        "None",
         eventTimeColumnName="ts",
     )
 
@@ -248,7 +266,7 @@ def login_pairs_stream(raw: DataFrame, within: int = 2) -> DataFrame:
     )
 
 
-def login_pattern_stream(raw: DataFrame, within: int = 2, delay: str = "5 seconds") -> DataFrame:
+def login_pattern_stream(raw: DataFrame, within: int = 2, delay: str = LATE_LOGINS) -> DataFrame:
     """Event-time alerts; rows up to ``delay`` out of order are put back in order."""
     return (
         _attempts(raw).withWatermark("ts", delay).groupBy("user_id").transformWithStateInPandas(
@@ -268,13 +286,13 @@ def _order_rows(raw: DataFrame, delay: str) -> DataFrame:
     )
 
 
-def order_status_stream(raw: DataFrame, timeout: int = 900, delay: str = ASCENDING) -> DataFrame:
+def order_status_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PAYMENTS) -> DataFrame:
     return _order_rows(raw, delay).groupBy("order_id").transformWithStateInPandas(
         OrderStatusProcessor(timeout), ORDER_OUTPUT, "append", "EventTime"
     )
 
 
-def order_pattern_stream(raw: DataFrame, timeout: int = 900, delay: str = ASCENDING) -> DataFrame:
+def order_pattern_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PAYMENTS) -> DataFrame:
     return _order_rows(raw, delay).groupBy("order_id").transformWithStateInPandas(
         OrderPatternProcessor(timeout), PATTERN_OUTPUT, "append", "EventTime"
     )
@@ -305,14 +323,14 @@ def _band(p: DataFrame, r: DataFrame, tolerance: int):
     )
 
 
-def tx_matches_stream(orders: DataFrame, receipts: DataFrame, tolerance: int = 5, delay: str = ASCENDING) -> DataFrame:
+def tx_matches_stream(orders: DataFrame, receipts: DataFrame, tolerance: int = 5, delay: str = LATE_PAYMENTS) -> DataFrame:
     p, r = _pays(orders, delay), _receipts(receipts, delay)
     return p.join(r, _band(p, r, tolerance), "inner").select(
         "tx_id", "order_id", "pay_s", "pay_seq", "pay_channel", "receipt_s", "receipt_seq"
     )
 
 
-def tx_reconcile_stream(orders: DataFrame, receipts: DataFrame, tolerance: int = 5, delay: str = ASCENDING) -> DataFrame:
+def tx_reconcile_stream(orders: DataFrame, receipts: DataFrame, tolerance: int = 5, delay: str = LATE_PAYMENTS) -> DataFrame:
     """Stream-stream full outer band join; a side's unmatched rows are emitted
     once the other side's watermark rules out a partner."""
     p, r = _pays(orders, delay), _receipts(receipts, delay)
@@ -328,7 +346,7 @@ def tx_reconcile_stream(orders: DataFrame, receipts: DataFrame, tolerance: int =
     )
 
 
-def tx_single_slot_stream(orders: DataFrame, receipts: DataFrame, flush: int = 5, delay: str = ASCENDING) -> DataFrame:
+def tx_single_slot_stream(orders: DataFrame, receipts: DataFrame, flush: int = 5, delay: str = LATE_PAYMENTS) -> DataFrame:
     pays = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
         F.lit("pay").alias("side"), "seq", "tx_id", "order_id",
         F.lit(None).cast("string").alias("pay_channel"), "epoch_s",

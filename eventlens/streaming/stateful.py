@@ -26,8 +26,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-DAY_MS = 86_400_000
-
 
 def _long(v) -> int | None:
     return None if v is None or pd.isna(v) else int(v)
@@ -64,45 +62,40 @@ class ClickCapProcessor(StatefulProcessor):
     """Per (user, ad): pass the first ``max_count`` clicks of a period, emit one
     warning row (``warning`` true) at the first click over it, drop the rest.
 
-    ``reset="event_day"`` starts a new period with the UTC day of the click's
-    own time (replays repeat); ``reset="wall_clock"`` clears the counter at the
-    next wall-clock UTC midnight with a processing-time timer.
+    Rows carry their ``period`` (a day number).  Each period has its own count, so a
+    late click of the day before neither resets nor enlarges today's.  Periods more
+    than ``keep`` days behind the newest are forgotten; ``keep`` must cover the
+    stream's lateness.
     """
 
-    def __init__(self, max_count: int = 100, reset: str = "event_day"):
+    def __init__(self, max_count: int = 100, keep: int = 2):
         self.max_count = max_count
-        self.reset = reset
+        self.keep = keep
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.counter = handle.getValueState(
-            "counter", StructType([StructField("day", LongType()), StructField("n", LongType())])
+        self.counts = handle.getMapState(
+            "counts", StructType([StructField("period", LongType())]), StructType([StructField("n", LongType())])
         )
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = _batch(rows, ["seq"])
-        day, n = (None, 0)
-        if self.counter.exists():
-            day, n = self.counter.get()
-        out = []
-        now_ms = timerValues.getCurrentProcessingTimeInMs()
+        counts = {int(k[0]): int(v[0]) for k, v in self.counts.iterator()}
+        before, out = dict(counts), []
         for r in pdf.itertuples(index=False):
-            period = r.epoch_s // 86400 if self.reset == "event_day" else now_ms // DAY_MS
-            if period != day:
-                day, n = period, 0
-                if self.reset == "wall_clock":
-                    self.handle.registerTimer((period + 1) * DAY_MS)
-            n += 1
-            if n <= self.max_count or n == self.max_count + 1:
+            period = int(r.period)
+            n = counts[period] = counts.get(period, 0) + 1
+            if n <= self.max_count + 1:
                 out.append((int(r.seq), int(r.user_id), int(r.ad_id), r.province, r.city,
                             int(r.epoch_s), pd.Timestamp(int(r.epoch_s), unit="s"), n > self.max_count))
-        self.counter.update((int(day), int(n)))
+        oldest = max(counts) - self.keep
+        for period, n in counts.items():
+            if period < oldest:
+                if period in before:
+                    self.counts.removeKey((period,))
+            elif before.get(period) != n:
+                self.counts.updateValue((period,), (n,))
         yield from _frame(out, CLICK_OUTPUT)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo: ExpiredTimerInfo):
-        self.counter.clear()
-        return iter([])
-
     def close(self) -> None:
         pass
 
@@ -229,9 +222,9 @@ class OrderStatusProcessor(StatefulProcessor):
     first waits for its create until the watermark reaches the pay.  A pay
     before the deadline resolves the order (in time or late); an expired create
     gives ``order timeout`` and an expired pay ``already payed but not found
-    create``, so a slow pay that comes after its order expired appears as an
-    orphan.  After a result, the order is remembered for ``retention`` seconds
-    of event time so repeated lines are ignored.
+    create``.  A slow pay that comes after its order expired finds no create any
+    more and appears as an orphan, too.  After a result, the order is remembered
+    for ``retention`` seconds of event time, so repeated lines are ignored.
     """
 
     def __init__(self, timeout: int = 900, retention: int = 3600):
@@ -246,13 +239,13 @@ class OrderStatusProcessor(StatefulProcessor):
         tag = "payed" if msg == "payed successfully" else "timeout"
         return (int(order_id), msg, tag, int(t))
 
-    def _settle(self, t: int):
+    def _settle(self, t: int, kind: str = "done"):
         if self.pending.exists():
             old = self.pending.get()
             if old[3] is not None:
                 self.handle.deleteTimer(int(old[3]))
         timer = (t + self.retention) * 1000
-        self.pending.update(("done", int(t), None, int(timer)))
+        self.pending.update((kind, int(t), None, int(timer)))
         self.handle.registerTimer(timer)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
@@ -273,7 +266,10 @@ class OrderStatusProcessor(StatefulProcessor):
                     self.pending.update(("create", t, int(r.seq), timer))
                     self.handle.registerTimer(timer)
             elif r.event_type == "pay":
-                if kind == "create":
+                if kind == "expired":
+                    out.append(self._emit(key[0], "already payed but not found create", t))
+                    self._settle(t)
+                elif kind == "create":
                     msg = "payed successfully" if t - state[1] < self.timeout else "payed but already timeout"
                     out.append(self._emit(key[0], msg, t))
                     self._settle(t)
@@ -286,11 +282,13 @@ class OrderStatusProcessor(StatefulProcessor):
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         state = self.pending.get() if self.pending.exists() else None
         out = []
-        if state is None or state[0] == "done":
+        if state is None or state[3] != expiredTimerInfo.getExpiryTimeInMs():
+            return
+        if state[0] in ("done", "expired"):
             self.pending.clear()
         elif state[0] == "create":
             out.append(self._emit(key[0], "order timeout", state[1] + self.timeout))
-            self._settle(state[1] + self.timeout)
+            self._settle(state[1] + self.timeout, "expired")
         else:
             out.append(self._emit(key[0], "already payed but not found create", state[1]))
             self._settle(state[1])
@@ -310,41 +308,54 @@ PATTERN_OUTPUT = StructType(
 
 
 class OrderPatternProcessor(StatefulProcessor):
-    """Create followed by a pay within ``timeout``: the first create waits; the
-    first pay after it (by time, then seq) within the timeout succeeds; the
-    deadline timer reports ``timeout``.  Pays without a create give nothing."""
+    """Create followed by a pay within ``timeout``.
+
+    An order's events wait until the watermark has passed the first create's
+    deadline, so it does not matter in which batches they arrive.  Then the first
+    pay after that create, by time and ``seq``, decides between success and
+    ``timeout``.  Pays without a create give nothing.  An order is forgotten
+    ``retention`` seconds after its last event or result.
+    """
 
-    def __init__(self, timeout: int = 900):
+    def __init__(self, timeout: int = 900, retention: int = 86_400):
         self.timeout = timeout
+        self.retention = retention
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.create = handle.getValueState("create", _PENDING)
+        self.events = handle.getListState("events", _PENDING)
+        self.done = handle.getValueState("done", StructType([StructField("until_ms", LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, ["epoch_s", "seq"])
-        out = []
-        for r in pdf.itertuples(index=False):
-            state = self.create.get() if self.create.exists() else None
-            t, seq = int(r.epoch_s), int(r.seq)
-            if r.event_type == "create" and state is None:
-                timer = (t + self.timeout) * 1000
-                self.create.update(("create", t, seq, timer))
-                self.handle.registerTimer(timer)
-            elif r.event_type == "pay" and state is not None and state[0] == "create":
-                if (t, seq) > (state[1], state[2]) and t - state[1] < self.timeout:
-                    out.append((int(key[0]), "pay Success", "payed"))
-                    self.handle.deleteTimer(int(state[3]))
-                    self.create.update(("done", state[1], state[2], None))
-        yield from _frame(out, PATTERN_OUTPUT)
+        if self.done.exists():
+            return
+        for r in _batch(rows, ["epoch_s", "seq"]).itertuples(index=False):
+            wait = self.timeout if r.event_type == "create" else self.retention
+            timer = (int(r.epoch_s) + wait) * 1000
+            self.events.appendValue((r.event_type, int(r.epoch_s), int(r.seq), timer))
+            self.handle.registerTimer(timer)
+        yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        state = self.create.get() if self.create.exists() else None
-        out = []
-        if state is not None and state[0] == "create":
-            out.append((int(key[0]), "timeout", "timeout"))
-            self.create.update(("done", state[1], state[2], None))
-        yield from _frame(out, PATTERN_OUTPUT)
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        if self.done.exists():
+            if self.done.get()[0] <= now:
+                self.done.clear()
+            return
+        events = sorted((e[1], e[2], e[0], e[3]) for e in self.events.get())
+        creates = [e for e in events if e[2] == "create"]
+        if creates and creates[0][3] <= now:
+            t, seq = creates[0][:2]
+            pay = next((e for e in events if e[2] == "pay" and e[:2] > (t, seq)), None)
+            paid = pay is not None and pay[0] - t < self.timeout
+            self.events.clear()
+            until = now + self.retention * 1000
+            self.done.update((until,))
+            self.handle.registerTimer(until)
+            yield from _frame([(int(key[0]), *(("pay Success", "payed") if paid else ("timeout", "timeout")))],
+                              PATTERN_OUTPUT)
+        elif not creates and events and events[-1][3] <= now:
+            self.events.clear()
 
     def close(self) -> None:
         pass
