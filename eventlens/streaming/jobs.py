@@ -233,14 +233,20 @@ def capped_clicks_stream(
 
 
 def province_counts_stream(capped: DataFrame) -> DataFrame:
-    """Capped clicks per province, one-hour windows sliding by five seconds:
-    five-second panes first, then the hour windows over the panes."""
+    """Capped clicks per province, one-hour windows sliding by five seconds.
+
+    Minute sums are taken every five seconds first.  Each hour is then the sum of the 60
+    minutes that tile it, which all end at the same second of a minute.  A click is so
+    copied 12 times and a minute sum 60 times, where direct windows would take 720 copies.
+    """
     passing = capped.where(~F.col("warning")).select(stripped("province").alias("province"), "ts")
-    panes = passing.groupBy(F.window("ts", "5 seconds"), "province").agg(F.count(F.lit(1)).alias("n"))
-    hours = panes.groupBy(F.window(F.window_time("window"), "1 hour", "5 seconds"), "province").agg(
-        F.sum("n").alias("cnt")
-    )
-    return hours.select(F.unix_seconds(F.col("window.end")).alias("window_end"), "province", "cnt")
+    minutes = passing.groupBy(F.window("ts", "1 minute", "5 seconds"), "province").agg(F.count(F.lit(1)).alias("n"))
+    second = F.pmod(F.unix_seconds(F.col("window.end")), F.lit(60))
+    hours = minutes.groupBy(
+        F.window(F.window_time("window"), "1 hour", "1 minute"), second.alias("second"), "province"
+    ).agg(F.sum("n").alias("cnt"))
+    window_end = F.unix_seconds(F.col("window.end")) - F.pmod(60 - F.col("second"), F.lit(60))
+    return hours.select(window_end.alias("window_end"), "province", "cnt")
 
 
 def click_warnings_stream(capped: DataFrame, max_count: int = 100) -> DataFrame:
