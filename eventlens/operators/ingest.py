@@ -104,15 +104,21 @@ def parse_log_time(token: Column) -> Column:
     return F.when(ok, F.unix_date(date).cast("bigint") * 86400 + secs)
 
 
+def _computed(df: DataFrame, column: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    A filter on a plain column is pushed below it with a copy of its expression; the
+    output of a generator is not taken apart like that.
+    """
+    return df.select("*", F.inline(F.array(F.struct(column))))
+
+
 def parse_access_log(raw: DataFrame) -> DataFrame:
     """Tokens and parsed time of each line (``_tok``, ``epoch_s``, ``reason``)."""
-    tok = F.split(F.col("line"), " ", -1)
+    split = _computed(raw, F.split("line", " ", -1).alias("_tok"))
+    time = F.when(F.size("_tok") >= 7, parse_log_time(F.get(F.col("_tok"), 3)))
     return (
-        raw.withColumn("_tok", tok)
-        .withColumn(
-            "epoch_s",
-            F.when(F.size("_tok") >= 7, parse_log_time(F.get(F.col("_tok"), 3))),
-        )
+        _computed(split, time.alias("epoch_s"))
         .withColumn(
             "reason",
             F.when(F.col("line").isNull() | (F.size("_tok") < 7), F.lit("too few fields"))
