@@ -9,6 +9,9 @@ stands near it, and ``p(e)`` the share of all documents with ``e``, the disclosu
     log(p(e | t) / p(e)) / -log(p(e))
 
 which is 0 for a word that tells nothing and 1 for one that occurs only near ``e``.
+Copies of a text count once.  ``p(e | t)`` is smoothed by one more text with ``t``
+that holds ``e`` as often as any text does.  So a word seen once near an identifier
+counts, too, though for less than one seen there time and again.
 Near an identifier, words of high disclosure are removed, and words of medium
 disclosure are generalised to a placeholder.
 
@@ -24,9 +27,8 @@ from eventlens.llm.shared import stored
 
 KINDS = ("email", "ip", "card", "phone")
 REMOVE, GENERALISE = 0.9, 0.8
-SUPPORT = 3
 NEAR = 100  # code points on either side of an identifier
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}++"
 
 # The look-behinds skip starts within a run that has failed already, and the
 # possessive quantifiers never give characters back, so that long runs of letters
@@ -108,38 +110,40 @@ def _disclosing_words(marked: DataFrame, texts: DataFrame) -> DataFrame:
     """(doc, kind, start, end) of the words near identifiers that tell too much.
 
     ``marked``: doc, text and spans of the documents with identifiers; ``texts``:
-    all texts.  A word counts for an identifier from three different texts on.
+    all texts.
     """
-    begin = F.greatest(F.col("span")["start"] - NEAR, F.lit(0))
+    # One more code point on either side shows which words go on beyond the distance.
+    begin = F.greatest(F.col("span")["start"] - NEAR - 1, F.lit(0))
     near = (
         marked.select("doc", "text", "spans", F.xxhash64("text").alias("content"), F.explode("spans").alias("span"))
         .select(
             "doc", "spans", "content", begin.alias("begin"),
+            (F.col("span")["start"] - NEAR).alias("low"), (F.col("span")["end"] + NEAR).alias("high"),
             F.xxhash64(F.col("span")["kind"], F.lower(F.col("span")["value"])).alias("entity"),
-            F.substring("text", begin + 1, F.col("span")["end"] + NEAR - begin).alias("around"),
+            F.substring("text", begin + 1, F.col("span")["end"] + NEAR + 1 - begin).alias("around"),
         )
         .select("*", F.explode(_matches(F.col("around"), TERM)).alias("word"))
         .select(
-            "doc", "spans", "content", "entity",
+            "doc", "spans", "content", "entity", "low", "high",
             F.xxhash64(F.lower(F.col("word")["value"])).alias("term"),
             (F.col("begin") + F.col("word")["start"]).alias("start"),
             (F.col("begin") + F.col("word")["end"]).alias("end"),
         )
-        .where("not exists(spans, s -> s.start < end and start < s.end)")
-        .drop("spans")
+        .where("start >= low and end <= high and not exists(spans, s -> s.start < end and start < s.end)")
+        .drop("spans", "low", "high")
     )
     near = stored(near, "near-words")
-    together = stored(
-        near.groupBy("entity", "term").agg(F.count_distinct("content").alias("both")).where(f"both >= {SUPPORT}"),
-        "pairs",
-    )
+    together = near.groupBy("entity", "term").agg(F.count_distinct("content").alias("both"))
     entities = near.groupBy("entity").agg(F.count_distinct("content").alias("with_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    long_words = F.transform(F.filter(words, lambda w: F.length(w) >= 4), lambda w: F.xxhash64(w))
-    terms = texts.select(F.explode(long_words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = texts.count()
-    told = F.log(F.col("both") / F.greatest("with_term", "both") / (F.col("with_entity") / total))
-    level = told / -F.log(F.col("with_entity") / total)
+    words = F.transform(F.split("text", r"\P{L}+"), lambda w: F.xxhash64(F.lower(w)))
+    terms = (
+        texts.distinct().select(F.explode(F.array_distinct(words)).alias("term"))
+        .groupBy("term").agg(F.count("*").alias("with_term"))
+    )
+    total = texts.agg(F.count_distinct(F.xxhash64("text"))).first()[0]
+    share = F.col("with_entity") / F.lit(float(total))
+    told = F.log((F.col("both") + share) / (F.col("with_term") + 1) / share)
+    level = F.try_divide(told, -F.log(share))  # null where every text has the identifier
     telling = stored(
         together.join(entities, "entity").join(terms, "term").withColumn("level", level)
         .where(F.col("level") >= GENERALISE)

@@ -149,10 +149,24 @@ def test_words_that_give_an_identifier_away(spark):
     docs = frame(spark, rows)
     found = disclosure.personal_data(docs).join(docs, "doc_id")
     text = {r[0]: r[1] for r in found.select("doc_id", disclosure.sanitised(F.col("text"), F.col("identifiers"), F.col("words"))).collect()}
-    assert text[3] == "Reach  at <email> about order number 3"
+    # No other text here has an "at", so it tells as much as the name.
+    assert text[3] == "Reach   <email> about order number 3"
     assert text[103] == rows[8][1]
 
 
+def test_short_names_near_an_identifier_of_one_text(spark):
+    # Made-up name and address; the text has 50 copies.
+    rows = [(i, "Reach Ann at ann@mail.example about order number 7") for i in range(50)]
+    rows += [(100 + i, f"Reach someone at order number {i}, not about it") for i in range(400)]
+    docs = frame(spark, rows)
+    found = disclosure.personal_data(docs).join(docs, "doc_id")
+    text = {r[0]: r[1] for r in found.select("doc_id", disclosure.sanitised(F.col("text"), F.col("identifiers"), F.col("words"))).collect()}
+    assert {text[i] for i in range(50)} == {"Reach <general> at <email> about order number 7"}
+    assert text[103] == rows[53][1]
+    alone = disclosure.personal_data(frame(spark, rows[:1])).first()
+    assert len(alone["identifiers"]) == 1 and alone["words"] == []
+
+
 # ---------------------------------------------------------------- similar documents
 
 def test_ngram_components_equal_brute_force(spark):
