@@ -45,7 +45,7 @@ _HINTS = {
     "card": r"[0-9](?:[ -]?[0-9]){15}",
     "phone": r"\+[0-9]",
 }
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _SPAN = "struct<start:int,end:int,value:string>"
 _LABELLED = "array<struct<kind:string,start:int,end:int,value:string>>"
 

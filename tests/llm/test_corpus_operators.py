@@ -121,6 +121,7 @@ def test_identifiers_match_plain_patterns(spark):
     texts = [
         "a@b.co x@y@z.com .a@b.c.d-e é+1 (234) 567-8901 ip 1.2.3.4 1.2.3.256 01.002.3.4.5.6.7.8", None, "",
         "4111 1111 1111 1111 then 4111-1111-1111-1112 +123 +1234567890123456 a@b", "9" * 5000, "a.b" * 3000 + "@x.y",
+        "10.0.0.1, 0.0.0.0 and 192.168.000.00 but 0.0.0.256",
     ]
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
