@@ -47,7 +47,7 @@ def paragraph_digests(text: str | None) -> list[int]:
             i, at = i + run, at + run
             if part in seen:
                 seen[part] += 1
-                part = f"{part} {seen[part]}"
+                part = f"{part}\n{seen[part]}"  # no paragraph holds a line break
             else:
                 seen[part] = 1
             raw = blake2b(part.encode("utf-8", "surrogatepass"), digest_size=8).digest()

@@ -49,6 +49,11 @@ def test_fingerprints_recover_changed_paragraphs(spark):
         assert r["near"] == (len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_paragraphs_that_look_like_numbered_repeats_stay_apart():
+    digests = paragraph_digests("Chapter\nChapter\nChapter 2")
+    assert len(set(digests)) == len(digests)
+
+
 # ---------------------------------------------------------------- repeated passages
 
 def test_repeated_lines_go_from_later_documents(spark):
