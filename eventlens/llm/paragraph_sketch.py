@@ -15,6 +15,7 @@ larger table can be made from the table alone, without its text.
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from hashlib import blake2b
 
@@ -22,28 +23,45 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.llm.words import UNSPACED
+
 ROWS = 3
 FINE_WORDS, FINE_RUN, RUN = 32, 8, 64
+_unspaced = re.compile(f"[{UNSPACED}]").search
+_pieces = re.compile(f"[{UNSPACED}]{{1,2}} ?|[^ {UNSPACED}]{{1,16}} ?").findall
 _CELL = struct.Struct("<iQI")
 _pack = _CELL.pack
 _MASK = (1 << 64) - 1
 _HEX_LIST = T.ArrayType(T.StringType())
 
 
+def _words(line: str) -> tuple[list[str], str]:
+    """The words of a line and what stands between them.
+
+    Scripts without blanks count two characters as a word, and a longer run of other
+    characters counts as a word for every 16.
+    """
+    words = line.split()
+    if max(map(len, words), default=0) <= 16 and not _unspaced(line):
+        return words, " "
+    return _pieces(" ".join(words)), ""
+
+
 def paragraph_digests(text: str | None) -> list[int]:
     """64-bit digests of a text's paragraphs, one for each occurrence.
 
-    Paragraphs are lines.  One of more than 64 words is cut into runs of 64; up to
-    the document's 32nd word runs have 8 words, so that short texts, too, can
-    differ in part.  Blanks between words do not count.  A null text equals an
-    empty one: no paragraph.
+    Paragraphs are lines.  One of more than 64 words is cut into runs of 64.  Up to
+    the document's 32nd word runs are shorter, so that short texts, too, can differ
+    in part: they begin with one word and grow with the words before them to 8.  How
+    many blanks stand between words does not count.  A null text equals an empty
+    one: no paragraph.
     """
     digests, seen, at = [], {}, 0
     for line in (text or "").split("\n"):
-        words, i = line.split(), 0
+        (words, blank), i = _words(line), 0
         while i < len(words):
-            run = FINE_RUN if at < FINE_WORDS else RUN
-            part = " ".join(words[i : i + run])
+            run = min(max(at, 1), FINE_RUN) if at < FINE_WORDS else RUN
+            part = blank.join(words[i : i + run]).rstrip(" ")
             i, at = i + run, at + run
             if part in seen:
                 seen[part] += 1

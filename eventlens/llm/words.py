@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+# Thai to Khmer letters, kana and Han characters: scripts that put no blanks between words.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)

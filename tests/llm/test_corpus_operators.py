@@ -54,6 +54,13 @@ def test_paragraphs_that_look_like_numbered_repeats_stay_apart():
     assert len(set(digests)) == len(digests)
 
 
+@pytest.mark.parametrize("text", ["one two three four", "one two three four five six seven eight nine ten", "海上的风很大我们明天回家", "海上的风" * 30])
+def test_short_texts_share_their_unchanged_half(text):
+    half = text[: len(text) // 2]
+    old, new, other = (set(paragraph_digests(t)) for t in (text, half + " 另外 something else", "Nothing of this is alike"))
+    assert old & new and not old & other
+
+
 # ---------------------------------------------------------------- repeated passages
 
 def test_repeated_lines_go_from_later_documents(spark):
