@@ -1,28 +1,76 @@
 """Removal of passages that repeat across documents, found by sentence spans.
 
-A text is cut into sentences, which end at ``.``, ``!``, ``?`` or a line end and
-after 16 words at the latest.  Every run of three consecutive sentences is
-hashed, the hashes are joined over the whole corpus, and each sentence that lies
-in a run seen before is removed.  The 16-word limit makes any passage of 50
-words or more hold at least one full run, even where punctuation is missing.
+A text is cut into sentences, which end at ``.``, ``!``, ``?`` or a line end.  One of
+more than 12 words is cut further, at words that its content sets, so that equal
+passages get equal cuts wherever they start.  Every run of three consecutive
+sentences is hashed, the hashes are joined over the whole corpus, and each sentence
+that lies in a run seen before is removed.  A passage of 50 words or more holds at
+least one full run, even where punctuation is missing, but for very rare word orders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from zlib import crc32
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.llm.shared import later_repeats
+from eventlens.llm.words import UNSPACED
 
 SPAN = 3
 LEAST_SIZE = 20  # characters; shorter runs, such as three one-word sentences, repeat by chance
-# Up to 15 words that end no sentence, then one more word, each with the blanks after it.
-SENTENCE = r"\s*(?:\S*[^\s.!?][ \t]+){0,15}\S+\s*"
+LONG = 12  # words
+_BLANKS = " \t\n\r\f\v"
+_end = re.compile(r"(?:(?<=[.!?])\s|[\n\r\f\v])\s*", re.ASCII).finditer
+# Words with the blanks after them.  Where a script or a long run has no blanks, each character is one.
+_words = re.compile(
+    rf"(?:[{UNSPACED}]|(?:(?<=\S{{32}})|(?=\S{{32}}))\S|[^\s{UNSPACED}]+)\s*", re.ASCII
+).findall
+
+
+def _cut_by_content(sentence: str) -> list[str]:
+    """Pieces of a long sentence; a short one stays whole.
+
+    A piece ends after a word whose hash, taken with the next word, is the least among
+    its neighbours: two on either side, or four for single characters.
+    """
+    words = _words(sentence)
+    if len(words) <= LONG:
+        return [sentence]
+    plain = [word.rstrip(_BLANKS).lower() for word in words]
+    hashes = [crc32((a + b).encode()) for a, b in zip(plain, plain[1:])]
+    near = zip(hashes, hashes[1:], hashes[2:], hashes[3:], hashes[4:])
+    ends = [
+        i + 1
+        for i, (a, b, own, c, d) in enumerate(near, 2)
+        if own <= a and own <= b and own <= c and own <= d
+        and (len(plain[i]) > 1 or own == min(hashes[max(i - 4, 0) : i + 5]))
+    ]
+    return ["".join(words[a:b]) for a, b in zip([0, *ends], [*ends, len(words)])]
+
+
+def split_sentences(text: str) -> list[str]:
+    """The sentences of a text; joined without separator they give the text again.
+    A text of blanks has none."""
+    first = at = len(text) - len(text.lstrip(_BLANKS))
+    found = []
+    for end in [m.end() for m in _end(text, first)] + [len(text)]:
+        if end > at:
+            found += _cut_by_content(text[at:end])
+            at = end
+    if found:
+        found[0] = text[:first] + found[0]
+    return found
 
 
-def sentences(text: Column) -> Column:
-    """The sentences of a text; joined without separator they give the text again."""
-    return F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def sentences(texts: pd.Series) -> pd.Series:
+    """The sentences of each text; null for null."""
+    return texts.map(lambda t: None if t is None else split_sentences(t))
 
 
 def remove_repeated_sentences(

@@ -19,7 +19,7 @@ from eventlens.llm import disclosure, hamming_search, language_id, mixing, ngram
 from eventlens.llm.components import connected_components
 from eventlens.llm.line_dedup import remove_repeated_lines
 from eventlens.llm.paragraph_sketch import changed_paragraphs, fingerprint, likeness, paragraph_digests
-from eventlens.llm.sentence_dedup import remove_repeated_sentences
+from eventlens.llm.sentence_dedup import remove_repeated_sentences, split_sentences
 from eventlens.llm.zipped_warc import ZippedArchive, read_archives, write_archives
 
 DOCS = "doc_id long, text string"
@@ -87,6 +87,25 @@ def test_repeated_sentences_go_from_later_documents(spark):
     assert remove_repeated_sentences(frame(spark, [])).count() == 0
 
 
+def test_passages_in_mid_sentence_are_found_at_any_offset(spark):
+    rng = random.Random(4)
+    passage, han = " ".join(words(rng, 60)), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(120))
+    rows = [(i, " ".join([*words(rng, i), passage, *words(rng, 5)])) for i in range(20)]
+    rows += [(100 + i, "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(i)) + han) for i in range(20)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_sentences(frame(spark, rows)).collect()}
+    assert got[0] == rows[0][1] and got[100] == rows[20][1]
+    for i in range(1, 20):
+        assert len(got[i].split()) < i + 5 + 30 and len(got[100 + i]) < i + 60
+
+
+def test_sentences_give_the_text_again():
+    rng = random.Random(6)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "Bc", " ", "  ", "\n", "\t", ". ", "!", "海", "\u3000", "x" * 40]) for _ in range(rng.randrange(80)))
+        parts = split_sentences(text)
+        assert "".join(parts) == (text if text.strip(" \n\t") else "") and all(p.strip(" \n\t") for p in parts)
+
+
 # ---------------------------------------------------------------- nearest codes
 
 def test_nearest_codes_equal_brute_force(spark):
