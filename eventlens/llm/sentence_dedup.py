@@ -22,7 +22,6 @@ from eventlens.llm.shared import later_repeats
 from eventlens.llm.words import UNSPACED
 
 SPAN = 3
-LEAST_SIZE = 20  # characters; shorter runs, such as three one-word sentences, repeat by chance
 LONG = 12  # words
 _BLANKS = " \t\n\r\f\v"
 _end = re.compile(r"(?:(?<=[.!?])\s|[\n\r\f\v])\s*", re.ASCII).finditer
@@ -82,24 +81,20 @@ def remove_repeated_sentences(
     positions of the removed sentences).  The first occurrence of a span, by
     document id and then by position, stays.  Sentences are compared without
     regard to case and blanks.  Null texts stay null with no sentence; empty
-    texts and texts under ``span`` sentences never change, and runs of under 20
-    characters do not count.
+    texts and texts under ``span`` sentences never change.
     """
     base = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    plain = F.transform(sentences(F.col("text")), lambda s: F.lower(F.regexp_replace(s, r"\s+", "")))
-    parts = F.transform(plain, lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(s).alias("size")))
-    total = lambda i: sum((F.get("parts", i + k)["size"] for k in range(1, span)), F.get("parts", i)["size"])
+    parts = F.transform(
+        sentences(F.col("text")), lambda s: F.xxhash64(F.lower(F.regexp_replace(s, r"\s+", "")))
+    )
     runs = F.transform(
         F.slice("parts", 1, F.greatest(F.size("parts") - span + 1, F.lit(0))),
-        lambda x, i: F.when(
-            total(i) >= LEAST_SIZE, F.xxhash64(x["hash"], *[F.get("parts", i + k)["hash"] for k in range(1, span)])
-        ),
+        lambda x, i: F.xxhash64(x, *[F.get("parts", i + k) for k in range(1, span)]),
     )
     spans = (
         base.where("doc is not null and text is not null")
         .select("doc", parts.alias("parts"))
         .select("doc", F.posexplode(runs).alias("first", "key"))
-        .where("key is not null")
     )
     covered = (
         later_repeats(spans, "sentences")

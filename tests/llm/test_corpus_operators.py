@@ -87,6 +87,13 @@ def test_repeated_sentences_go_from_later_documents(spark):
     assert remove_repeated_sentences(frame(spark, [])).count() == 0
 
 
+def test_repeated_menus_of_short_lines_go(spark):
+    menu = "Home\nNews\nLogin\nHelp\n"
+    rows = [(1, menu + "An own text."), (2, menu + "Another text.")]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_sentences(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "Another text."}
+
+
 def test_passages_in_mid_sentence_are_found_at_any_offset(spark):
     rng = random.Random(4)
     passage, han = " ".join(words(rng, 60)), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(120))
