@@ -47,8 +47,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents as often as the target mix asks for: some twice, some not at all."""
-    rated, _ = mix_domains(docs, labelled_domains(spark, folder), CLEAN_MIX, docs.columns)
+    """Take documents as often as the target mix asks for.
+
+    Clean ones are taken once or more, all others once or not at all.
+    """
+    rated, _ = mix_domains(docs, labelled_domains(spark, folder), CLEAN_MIX, docs.columns, keep="clean")
     taken = F.sequence(F.lit(1), copies(F.col("rate")))
     return rated.where(copies(F.col("rate")) > 0).select(*docs.columns, F.explode(taken)).drop("col")
 

@@ -138,8 +138,11 @@ def domain_posteriors(
     return marked, model.domains
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """A document's rate after some steps: from 1, each moves it against its shares and stops at 0."""
+def _rate(steps: list[np.ndarray], kept: Column | None = None) -> Column:
+    """A document's rate after some steps: from 1, each moves it against its shares and stops at 0.
+
+    With ``kept``, rates stop at 1: from above where it holds, from below elsewhere.
+    """
     rate = F.lit(1.0)
     if not steps:
         return rate
@@ -147,19 +150,26 @@ def _rate(steps: list[np.ndarray]) -> Column:
     along = lambda step: F.aggregate(
         F.zip_with("shares", step, lambda p, s: p * s), F.lit(0.0), lambda a, x: a + x
     )
-    return F.aggregate(moves, rate, lambda r, step: F.greatest(F.lit(0.0), r - along(step)))
+    least, most = F.lit(0.0), F.lit(float("inf"))
+    if kept is not None:
+        least, most = F.when(kept, 1.0).otherwise(least), F.when(kept, most).otherwise(1.0)
+    return F.aggregate(moves, rate, lambda r, step: F.least(most, F.greatest(least, r - along(step))))
 
 
-def target_rates(marked: DataFrame, domains: list[str], weights: dict[str, float]) -> DataFrame:
+def target_rates(
+    marked: DataFrame, domains: list[str], weights: dict[str, float], keep: str | None = None
+) -> DataFrame:
     """``marked`` (``tokens``, ``shares``) with ``rate``, how often each document is to be taken.
 
     ``weights`` are the domains' target shares; they are scaled to sum to 1, and the
     mix has as many tokens as the corpus.  Domains without a weight get 0.  Where no
-    rates can reach the targets, the nearest totals result.  ``marked`` is read once
-    per iteration, so it should be a stored table.
+    rates can reach the targets, the nearest totals result.  Documents that most
+    probably belong to the domain ``keep`` get 1 or more, and with it all others 1 or
+    less.  ``marked`` is read once per iteration, so it should be a stored table.
     """
     n = len(domains)
     share = lambda i: F.get("shares", F.lit(i))
+    kept = share(domains.index(keep)) == F.array_max("shares") if keep in domains else None
     sums = marked.agg(
         F.sum("tokens"), *[F.sum(F.col("tokens") * share(i) * share(j)) for i in range(n) for j in range(n)]
     ).first()
@@ -171,24 +181,27 @@ def target_rates(marked: DataFrame, domains: list[str], weights: dict[str, float
     wanted /= wanted.sum()
     steps: list[np.ndarray] = []
     for _ in range(ITERATIONS):
-        expected = marked.select(_rate(steps).alias("rate"), "tokens", "shares").agg(
+        expected = marked.select(_rate(steps, kept).alias("rate"), "tokens", "shares").agg(
             *[F.sum(F.col("rate") * F.col("tokens") * share(i)) for i in range(n)]
         )
         missed = np.array(expected.first(), dtype=float) / total - wanted
         if np.abs(missed).max() < TOLERANCE:
             break
         steps.append(scale @ missed)
-    return marked.withColumn("rate", _rate(steps))
+    return marked.withColumn("rate", _rate(steps, kept))
 
 
 def mix_domains(
-    docs: DataFrame, labels: DataFrame, weights: dict[str, float], carry: list[str], text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float], carry: list[str], text_col: str = "text",
+    keep: str | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """The columns ``carry`` of every document with ``tokens``, ``shares`` and ``rate``, and
-    the domains that ``shares`` follow.  The id column is ``doc_id``."""
+    the domains that ``shares`` follow.  The id column is ``doc_id``; for ``keep`` see
+    ``target_rates``."""
     marked, domains = domain_posteriors(docs, labels, text_col=text_col)
     carried = [c for c in carry if c not in ("tokens", "shares", "rate")]
-    return target_rates(stored(marked.select(*carried, "tokens", "shares"), "posteriors"), domains, weights), domains
+    table = stored(marked.select(*carried, "tokens", "shares"), "posteriors")
+    return target_rates(table, domains, weights, keep), domains
 
 
 def copies(rate: Column, id_col: str = "doc_id") -> Column:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_to_targets
 from eventlens.llm import disclosure, hamming_search, language_id, mixing, ngram_join, piece_sampling
 from eventlens.llm.components import connected_components
 from eventlens.llm.line_dedup import remove_repeated_lines
@@ -264,6 +265,19 @@ def test_rates_reach_the_targets(spark):
     assert (np.array(named["shares"].tolist())[:, 1] > 0.5).tolist() == [i % 4 == 0 for i in named["doc_id"]]
 
 
+@pytest.mark.parametrize("every", [2, 40])  # every so many documents are toxic
+def test_clean_documents_stay_in_the_mix(spark, tmp_path, every):
+    rng = random.Random(8)
+    topics = {0: ["wave", "boat", "salt", "wind"], 1: ["mud", "boat", "slag", "wind"]}
+    toxic = lambda i: int(i % every == 0)
+    docs = frame(spark, [(i, " ".join(rng.choice(topics[toxic(i)]) for _ in range(30))) for i in range(400)])
+    labels = frame(spark, [(i, 1, toxic(i)) for i in range(400)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    taken = collections.Counter(r["doc_id"] for r in mix_to_targets(spark, docs, str(tmp_path)).collect())
+    assert all(taken[i] <= 1 if toxic(i) else taken[i] >= 1 for i in range(400))
+    assert sum(n for i, n in taken.items() if toxic(i)) < 0.06 * sum(taken.values())
+
+
 # ---------------------------------------------------------------- language
 
 def test_language_on_held_out_texts(spark):
