@@ -13,6 +13,7 @@ from eventlens.llm.disclosure import KINDS, personal_data
 from eventlens.llm.hamming_search import nearest_codes, sign_code
 from eventlens.llm.language_id import identify_language
 from eventlens.llm.line_dedup import remove_repeated_lines
+from eventlens.llm.line_quality import clean_by_lines
 from eventlens.llm.mixing import mix_domains
 from eventlens.llm.ngram_join import ngram_components
 from eventlens.llm.piece_sampling import sample_segmentations
@@ -87,3 +88,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document: a row for each."""
     return sample_segmentations(read_table(spark, folder, "documents"), k=2)
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it is worth keeping once its bad lines are gone."""
+    return clean_by_lines(read_table(spark, folder, "documents")).drop("cleaned")

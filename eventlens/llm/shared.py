@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with columns that are computed once per row, however often they are named later.
+
+    Spark copies the expression of a plain column to wherever the column is used, into
+    the body of a lambda, too.  The output of a generator is left as it is.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def later_repeats(spans: DataFrame, label: str) -> DataFrame:
     """Spans whose ``key`` occurs earlier in the corpus.
 
