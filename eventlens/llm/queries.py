@@ -19,6 +19,7 @@ from eventlens.llm.ngram_join import ngram_components
 from eventlens.llm.piece_sampling import sample_segmentations
 from eventlens.llm.sentence_dedup import remove_repeated_sentences
 from eventlens.llm.shared import read_table
+from eventlens.llm.whitening import whiten
 
 CLEAN_MIX = {"clean": 0.92, "poor": 0.06, "toxic": 0.02}
 
@@ -93,3 +94,8 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether it is worth keeping once its bad lines are gone."""
     return clean_by_lines(read_table(spark, folder, "documents")).drop("cleaned")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 16 leading principal components, each scaled to unit variance."""
+    return whiten(read_table(spark, folder, "embeddings"), "vec_id", "embedding", k=16)

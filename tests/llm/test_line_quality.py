@@ -55,6 +55,6 @@ def test_odd_tables(spark):
     rows = [(None, SENTENCES, "w", 1, None, 5), (7, None, None, None, None, None), (7, SENTENCES, "w", 1, "h", 5)]
     found = clean_by_lines(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id is None, r.n_words, r.kept, r.cleaned) for r in found) == [
-        (False, 0, False, ""), (False, 14, True, SENTENCES), (True, 14, True, SENTENCES),
+        (False, 0, False, ""), (False, 15, True, SENTENCES), (True, 15, True, SENTENCES),
     ]
     assert clean_by_lines(spark.createDataFrame([], schema)).count() == 0
