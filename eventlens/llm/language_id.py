@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.shared import as_struct, bounded_sample
 from eventlens.llm.words import text_blocks
 
 STRIP = 128
@@ -189,15 +190,14 @@ def document_probabilities(model: ByteTagger, texts: list[str]) -> np.ndarray:
 def labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[list[str], list[str]]:
     """Up to 1,000 passages of 160 characters per language, from documents chosen by
     a hash of their id, each taken at a hashed position."""
-    order = F.xxhash64(F.col(id_col).cast("string"))
+    key = F.col(id_col).cast("string")
     room = F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(F.xxhash64(key)), room).cast("int") + 1
     passages = docs.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"),
-        order.alias("order"),
-        F.substring(F.col(text_col), F.pmod(F.xxhash64(order), room).cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text"),
+        F.col(lang_col).alias("lang"), key.alias("key"), F.substring(F.col(text_col), start, F.lit(SAMPLE_CHARS)).alias("text")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    rows = passages.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE).orderBy("lang", "place").collect()
+    chosen = bounded_sample(passages, "lang", F.struct("key", "text"), SAMPLE_PER_LANGUAGE)
+    rows = chosen.orderBy("lang", "place").collect()
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
@@ -232,11 +232,12 @@ def identify_language(
 
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if not texts:
-        return docs.select(*columns, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.drop("lang_pred", "score").select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     guess = F.pandas_udf(predict, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
-    return docs.withColumn("_guess", guess(text_col)).select(
-        *columns,
-        F.when(has_letter, F.col("_guess")["lang_pred"]).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(has_letter, F.col("_guess")["score"]).otherwise(0.0).alias("score"),
+    guessed = docs.select(as_struct(columns).alias("row"), has_letter.alias("has_letter"), guess(text_col).alias("guess"))
+    return guessed.select(
+        *[F.col("row")[c].alias(c) for c in columns],
+        F.when(F.col("has_letter"), F.col("guess")["lang_pred"]).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), F.col("guess")["score"]).otherwise(0.0).alias("score"),
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import later_repeats
+from eventlens.llm.shared import as_struct, later_repeats
 
 WINDOW = 3
 
@@ -61,22 +61,23 @@ def remove_repeated_lines(
         .groupBy("doc")
         .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
         .select(
-            F.col("doc").alias("_doc"),
+            "doc",
             F.array_distinct(
                 F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
-            ).alias("_gone"),
+            ).alias("gone"),
         )
     )
     columns = [c for c in docs.columns if c != "removed_lines"]
-    lines = F.when(F.col("_gone").isNotNull(), F.split(docs[text_col], "\n", -1))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
-    kept = F.array_join(F.transform("_left", lambda i: F.get("_lines", i)), "\n")
+    rows = docs.select(as_struct(columns).alias("row"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    lines = F.when(F.col("gone").isNotNull(), F.split("text", "\n", -1))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    kept = F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")
     return (
-        docs.join(covered, docs[id_col] == covered["_doc"], "left")
-        .select(*[docs[c] for c in columns], "_gone", lines.alias("_lines"))
-        .select(*columns, "_lines", F.when(F.col("_lines").isNotNull(), left).alias("_left"))
+        rows.join(covered, "doc", "left")
+        .select("row", "gone", lines.alias("lines"))
+        .select("row", "lines", F.when(F.col("lines").isNotNull(), left).alias("left"))
         .select(
-            *[F.coalesce(kept, c).alias(c) if c == text_col else c for c in columns],
-            F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).alias("removed_lines"),
+            *[(F.coalesce(kept, F.col("row")[c]) if c == text_col else F.col("row")[c]).alias(c) for c in columns],
+            F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("removed_lines"),
         )
     )

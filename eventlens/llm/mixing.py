@@ -14,15 +14,16 @@ one aggregation over the stored probabilities and moves a few numbers.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import stored
+from eventlens.llm.shared import as_struct, bounded_sample, stored
 from eventlens.llm.words import text_blocks, word_hashes
 
 BUCKETS = 1 << 16
@@ -54,7 +55,7 @@ class DomainModel:
             at = np.cumsum(sizes[full]) - sizes[full]
             sums = np.add.reduceat(self.weights[:, np.concatenate(buckets)], at, axis=1)
             scores[full] += (sums / np.sqrt(sizes[full])).T
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+        scores = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
         return scores / scores.sum(axis=1, keepdims=True)
 
 
@@ -89,14 +90,12 @@ def domain_posteriors(
 
     ``labels`` has the id and ``domain``.  Up to 2,000 documents of each domain, by
     a hash of their id, train the classifier; null ids or domains do not count.
-    Null and empty texts have no tokens and the domains' overall shares.
+    Null and empty texts have no tokens and the domains' overall shares.  If no row is
+    labelled there are no domains, and ``shares`` are empty.
     """
     labels = labels.select(F.col(id_col).alias("_id"), "domain").dropna()
     counts = {r["domain"]: r["count"] for r in labels.groupBy("domain").count().collect()}
-    if not counts:
-        raise ValueError("no labelled row names a domain")
-    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("_id"), "_id"))
-    chosen = labels.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_DOMAIN)
+    chosen = bounded_sample(labels, "domain", F.col("_id"), SAMPLE_PER_DOMAIN, counts)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,7 +117,7 @@ def domain_posteriors(
         [np.frombuffer(r["words"], dtype=np.int32) for r in sample] or [np.zeros(0, np.int32)],
         [r["domain"] for r in sample] or [min(counts)],
         {d: n / total for d, n in counts.items()},
-    )
+    ) if counts else DomainModel([], np.zeros((0, BUCKETS)), np.zeros(0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -132,8 +131,8 @@ def domain_posteriors(
 
     guess = F.pandas_udf(predict, "tokens long, shares array<double>", F.PandasUDFType.SCALAR_ITER)
     columns = [c for c in docs.columns if c not in ("tokens", "shares")]
-    marked = docs.withColumn("_guess", guess(text_col)).select(
-        *columns, F.col("_guess")["tokens"].alias("tokens"), F.col("_guess")["shares"].alias("shares")
+    marked = docs.select(as_struct(columns).alias("row"), guess(text_col).alias("guess")).select(
+        *[F.col("row")[c].alias(c) for c in columns], F.col("guess")["tokens"].alias("tokens"), F.col("guess")["shares"].alias("shares")
     )
     return marked, model.domains
 
@@ -163,7 +162,8 @@ def target_rates(
 
     ``weights`` are the domains' target shares; they are scaled to sum to 1, and the
     mix has as many tokens as the corpus.  Domains without a weight get 0.  Where no
-    rates can reach the targets, the nearest totals result.  Documents that most
+    rates can reach the targets, the nearest totals result, with a warning.  If none of the
+    domains has a weight, every rate is 1.  Documents that most
     probably belong to the domain ``keep`` get 1 or more, and with it all others 1 or
     less.  ``marked`` is read once per iteration, so it should be a stored table.
     """
@@ -174,7 +174,7 @@ def target_rates(
         F.sum("tokens"), *[F.sum(F.col("tokens") * share(i) * share(j)) for i in range(n) for j in range(n)]
     ).first()
     total = float(sums[0] or 0)
-    if total == 0:
+    if total == 0 or not any(weights.get(d) for d in domains):
         return marked.withColumn("rate", F.lit(1.0))
     scale = np.linalg.pinv(np.array(sums[1:], dtype=float).reshape(n, n) / total)
     wanted = np.array([weights.get(d, 0.0) for d in domains], dtype=float)
@@ -188,6 +188,8 @@ def target_rates(
         if np.abs(missed).max() < TOLERANCE:
             break
         steps.append(scale @ missed)
+    else:
+        warnings.warn(f"the mix misses its targets by {np.abs(missed).max():.4f} of all tokens")
     return marked.withColumn("rate", _rate(steps, kept))
 
 

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
@@ -34,6 +34,7 @@ from eventlens.llm.words import mix, text_blocks, word_hashes
 SIZE, COPY, NEAR = 0, 1, 2
 TASK_DOCS, TASK_GRAMS = 1_000, 500_000
 _COLUMNS = 2_048
+_ROWS = 1 << 19  # hashes gathered in a Python worker before they are passed on
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -155,6 +156,29 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return _forest(ids, 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
 
 
+def _stars(rows: list[tuple[int, int, np.ndarray]]) -> pd.DataFrame:
+    """Hashes of some documents as (kind, key, doc, other), each hash once.
+
+    ``rows`` holds id, set size and hashes: id, whole set, blocks.  Of several documents with one
+    hash, the first id keeps it, and the others get a row with that id as ``other`` instead.
+    The row for a set size has the size as ``other``.
+    """
+    counts = np.array([len(keys) for _, _, keys in rows])
+    doc = np.repeat(np.array([doc for doc, _, _ in rows], dtype=np.int64), counts)
+    key = np.concatenate([keys for _, _, keys in rows]).view(np.int64)
+    place = np.arange(len(key)) - np.repeat(np.cumsum(counts) - counts, counts)
+    kind = np.minimum(place, NEAR).astype(np.int8)
+    order = np.lexsort((doc, key, kind))
+    doc, key, kind = doc[order], key[order], kind[order]
+    first = np.concatenate([[True], (key[1:] != key[:-1]) | (kind[1:] != kind[:-1])])
+    leader = doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
+    sizes = np.repeat(np.array([size for _, size, _ in rows]), counts)[order]
+    other = pd.array(np.where(kind == SIZE, sizes, leader), dtype="Int64")
+    other[first & (kind != SIZE)] = pd.NA
+    out = pd.DataFrame({"kind": kind, "key": key, "doc": doc, "other": other})
+    return out[first | (kind == SIZE) | (doc != leader)]
+
+
 def ngram_components(
     docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -169,58 +193,31 @@ def ngram_components(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where(
         "doc is not null"
     )
-    bins = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         plan = BlockPlan(percent)
         for batch in batches:
-            keys, owners, kinds = [], [], []
             ids, every = batch["doc"].to_numpy(), batch["text"].tolist()
+            rows, waiting = [], 0
             for block in text_blocks(every):
                 for doc, grams in zip(ids[block], shingle_sets(every[block], n)):
-                    found = [np.array([len(grams)], dtype=np.uint64)]
+                    keys = [np.array([doc], dtype=np.int64).view(np.uint64)]
                     if len(grams):
-                        found += [np.array([np.sum(mix(grams), dtype=np.uint64)]), block_hashes(grams, plan)]
-                    keys += found
-                    owners.append(np.full(sum(map(len, found)), doc))
-                    kinds.append(np.minimum(np.arange(len(owners[-1])), NEAR).astype(np.int8))
-            key, doc, kind = np.concatenate(keys), np.concatenate(owners), np.concatenate(kinds)
-            part = np.where(kind == SIZE, mix(doc.astype(np.uint64)), key) % np.uint64(bins)
-            order = np.argsort(part, kind="stable")
-            key, doc, kind = key[order], doc[order], kind[order]
-            edges = np.searchsorted(part[order], np.arange(bins + 1))
-            used = np.flatnonzero(np.diff(edges))
-            slices = [slice(edges[i], edges[i + 1]) for i in used]
-            yield pd.DataFrame({
-                "bin": used,
-                "keys": [key[s].tobytes() for s in slices],
-                "docs": [doc[s].tobytes() for s in slices],
-                "kinds": [kind[s].tobytes() for s in slices],
-            })
-
-    def gathered(rows: pd.DataFrame) -> pd.DataFrame:
-        """Set sizes as they are; for every hash that several documents hold, a star
-        around the smallest of them."""
-        key = np.frombuffer(b"".join(rows["keys"]), dtype=np.uint64)
-        doc = np.frombuffer(b"".join(rows["docs"]), dtype=np.int64)
-        kind = np.frombuffer(b"".join(rows["kinds"]), dtype=np.int8)
-        size = kind == SIZE
-        out = [pd.DataFrame({"kind": SIZE, "doc": doc[size], "other": key[size].astype(np.int64)})]
-        for which in (COPY, NEAR):
-            k, d = key[kind == which], doc[kind == which]
-            order = np.argsort(k, kind="stable")
-            k, d = k[order], d[order]
-            first = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])) if len(k) else np.empty(0, int)
-            least = np.minimum.reduceat(d, first) if len(k) else d
-            leader = np.repeat(least, np.diff(np.append(first, len(k))))
-            pairs = np.unique(np.stack([d, leader])[:, d != leader], axis=1)
-            out.append(pd.DataFrame({"kind": which, "doc": pairs[0], "other": pairs[1]}))
-        return pd.concat(out)
-
+                        keys += [np.array([np.sum(mix(grams), dtype=np.uint64)]), block_hashes(grams, plan)]
+                    rows.append((doc, len(grams), np.concatenate(keys)))
+                    waiting += len(rows[-1][2])
+                if waiting >= _ROWS:
+                    yield _stars(rows)
+                    rows, waiting = [], 0
+            if rows:
+                yield _stars(rows)
+
+    # Of a hash that many texts of a batch share only one row is left, so no group here is large.
+    least = F.min("doc").over(Window.partitionBy("kind", "key"))
     found = stored(
-        texts.mapInPandas(hashed, "bin int, keys binary, docs binary, kinds binary")
-        .groupBy("bin")
-        .applyInPandas(gathered, "kind int, doc long, other long"),
+        texts.mapInPandas(hashed, "kind byte, key long, doc long, other long")
+        .select("kind", "doc", F.when(F.col("other").isNull(), least).otherwise(F.col("other")).alias("other"))
+        .where((F.col("kind") == SIZE) | (F.col("doc") != F.col("other"))),
         "block-hashes",
     )
     pairs = lambda kind: found.where(F.col("kind") == kind).select(F.col("doc").alias("a"), F.col("other").alias("b"))
@@ -252,8 +249,8 @@ def ngram_components(
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             every = batch.pop("text").tolist()
-            grams = [s.tobytes() for block in text_blocks(every) for s in shingle_sets(every[block], n)]
-            yield batch.assign(grams=grams)
+            for block in text_blocks(every):
+                yield batch.iloc[block].assign(grams=[s.tobytes() for s in shingle_sets(every[block], n)])
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         edges = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def as_struct(columns: list[str]) -> Column:
+    """The columns as one struct, in which no name can clash with that of a working column."""
+    return F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in columns])
+
+
 def computed(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with columns that are computed once per row, however often they are named later.
 
@@ -46,6 +51,23 @@ def computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
+def bounded_sample(rows: DataFrame, group: str, key: Column, size: int, counts: dict[str, int] | None = None) -> DataFrame:
+    """Up to ``size`` rows of each value of ``group``, the first by a hash of ``key``, with ``place`` from 1.
+
+    A threshold taken from the counts passes about twice as many rows of a group as are wanted,
+    so ranking them takes no more memory where the group is large.  ``group`` has few values.
+    """
+    if counts is None:
+        counts = {r[0]: r[1] for r in rows.groupBy(group).count().collect()}
+    if not counts:
+        return rows.withColumn("place", F.lit(1)).limit(0)
+    share = F.create_map(*[F.lit(v) for value, n in counts.items() for v in (value, 2.0 * size / n)])[F.col(group)]
+    order = F.xxhash64(key)
+    place = F.row_number().over(Window.partitionBy(group).orderBy(order, key))
+    passed = rows.where(F.pmod(order, F.lit(1 << 30)) / float(1 << 30) < share)
+    return passed.withColumn("place", place).where(F.col("place") <= size)
+
+
 def later_repeats(spans: DataFrame, label: str) -> DataFrame:
     """Spans whose ``key`` occurs earlier in the corpus.
 
