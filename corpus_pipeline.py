@@ -21,14 +21,19 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or with a language score under 0.3.
+    """Drop documents that hold no letter, or whose language is neither stated nor found.
 
-    Documents that come without a language get the predicted one.
+    Documents that come without a language get the predicted one; a score under 0.3 counts as
+    not found.  If no document states its language there is nothing to learn from, and all
+    documents with a letter stay.
     """
     found = identify_language(docs, docs)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return found.where(known).select(*[lang if c == "lang" else c for c in docs.columns])
+    sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
+    lang = F.coalesce("lang", F.when(sure, F.col("lang_pred")))
+    kept = F.lit(True) if docs.where("lang is not null").isEmpty() else lang.isNotNull()
+    return found.where(kept & F.col("text").rlike(r"\p{L}")).select(
+        *[lang.alias("lang") if c == "lang" else c for c in docs.columns]
+    )
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
