@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+TEXTS_AT_ONCE = 1_000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -29,11 +34,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, Python workers get at most ``TEXTS_AT_ONCE`` rows at a time.
+
+    Texts can be long, and a batch is held several times over: in the JVM, in Arrow and in Python.
+    """
+    before = spark.conf.get(_BATCH_ROWS, None)
+    spark.conf.set(_BATCH_ROWS, str(TEXTS_AT_ONCE))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_ROWS)
+        else:
+            spark.conf.set(_BATCH_ROWS, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as a scratch table and read back: computed once, lineage cut."""
+    """``df`` written as a scratch table and read back: computed once, in small batches, lineage cut."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
