@@ -31,9 +31,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
     lang = F.coalesce("lang", F.when(sure, F.col("lang_pred")))
     kept = F.lit(True) if docs.where("lang is not null").isEmpty() else lang.isNotNull()
-    return found.where(kept & F.col("text").rlike(r"\p{L}")).select(
+    left = found.where(kept & F.col("text").rlike(r"\p{L}")).select(
         *[lang.alias("lang") if c == "lang" else c for c in docs.columns]
     )
+    return stored(left, "languages")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,7 +64,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Two sampled piece sequences of every document."""
-    return sample_segmentations(docs, k=2)
+    return stored(sample_segmentations(docs, k=2), "pieces")
 
 
 STAGES = [
