@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import bitmap_offset, floor_div, is_exactly, stripped
+from eventlens.operators import visitors
 from eventlens.operators.ingest import behavior_line, ingest_behavior as _ingest
 from eventlens.operators.ranking import leaderboard_text, top_n
 from eventlens.operators.scan import with_running
@@ -137,6 +138,11 @@ def bitmap_visitors(spark: SparkSession, base: str) -> DataFrame:
     return bitmap_counts(visitor_views(behavior(spark, base)))
 
 
+def visitor_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Bitmap visitors per hour, day and week; days and weeks unite the hours' bitmaps."""
+    return visitors.visitor_rollup(visitors.hourly_bitmaps(behavior(spark, base)))
+
+
 def traffic_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Page views, exact and bitmap visitors per hour, and the bitmap's undercount."""
     raw = behavior(spark, base)

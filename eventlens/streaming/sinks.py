@@ -2,8 +2,8 @@
 
 Writes that happen inside ``foreachBatch`` go to ``<path>/batch_id=<n>`` with
 overwrite, so a batch replayed after a failure replaces its own output instead
-of appending twice.  Readers of an upserted table take, per key, the row of the
-highest batch id (:func:`read_latest`).
+of appending twice.  Tables with one row per key are merged tables
+(:mod:`eventlens.streaming.merged_table`), which readers can open at any time.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.streaming.merged_table import BATCH, MergedTable, latest_per
+
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -61,24 +63,20 @@ def write_batches(
 
 
 def upsert_latest(
-    df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+    df: DataFrame, path: str, keys: list[str], checkpoint: str, output_mode: str = "update",
     trigger: str | None = "availableNow",
 ) -> StreamingQuery:
     """Keep the latest value per key where others can read it while the job runs."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _batch_path(path, batch_id)
-        )
-
-    return write_batches(df, checkpoint, handle, output_mode, trigger)
+    table = MergedTable(df.sparkSession, path, latest_per(keys))
+    return write_batches(df, checkpoint, table.add, output_mode, trigger)
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current rows of an upserted table: per key, the row of the latest batch."""
-    df = spark.read.option("recursiveFileLookup", "true").parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+    rows = MergedTable(spark, path, latest_per(keys)).read()
+    if rows is None:
+        raise FileNotFoundError(f"no complete batch in {path}")
+    return rows.drop(BATCH)
 
 
 def route_outputs(
@@ -89,10 +87,11 @@ def route_outputs(
     output_mode: str = "append",
     trigger: str | None = "availableNow",
     all_rows_path: str | None = None,
+    keys: list[str] | None = None,
 ) -> StreamingQuery:
     """Send each tag's rows of every micro-batch to its own table; with
-    ``all_rows_path`` also keep every row there (an upsert table for
-    :func:`read_latest`)."""
+    ``all_rows_path`` also keep the latest row of each of ``keys`` there, for
+    :func:`read_latest`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -102,9 +101,7 @@ def route_outputs(
                     _batch_path(path, batch_id)
                 )
             if all_rows_path:
-                batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                    _batch_path(all_rows_path, batch_id)
-                )
+                MergedTable(batch.sparkSession, all_rows_path, latest_per(keys)).add(batch, batch_id)
         finally:
             batch.unpersist()
 

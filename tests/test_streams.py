@@ -89,7 +89,7 @@ def test_hourly_visitors(spark, sf_small, work):
 def test_bitmap_visitors_upserted(spark, sf_small, work):
     raw = replay(spark, sf_small, "user_behavior", os.path.join(work, "in"))
     table = os.path.join(work, "latest")
-    run(sinks.upsert_latest(jobs.bitmap_visitors_stream(raw), table, os.path.join(work, "ckpt")))
+    run(sinks.upsert_latest(jobs.bitmap_visitors_stream(raw), table, ["window_end"], os.path.join(work, "ckpt")))
     got = sinks.read_latest(spark, table, ["window_end"]).where(F.col("window_end") < FAR)
     same(got, behavior.bitmap_visitors(spark, sf_small))
 
