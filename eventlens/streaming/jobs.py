@@ -28,13 +28,18 @@ from eventlens.operators.windows import tumbling_end
 from eventlens.streaming import sinks
 from eventlens.streaming.stateful import (
     ALERT_OUTPUT,
+    BURST_OUTPUT,
     CLICK_OUTPUT,
+    DEADLINE_OUTPUT,
     ORDER_OUTPUT,
     PATTERN_OUTPUT,
     SLOT_OUTPUT,
     ClickCapProcessor,
+    LoginBurstProcessor,
     LoginPairProcessor,
     LoginPatternProcessor,
+    OrderDeadlineProcessor,
+    OrderOutcomeProcessor,
     OrderPatternProcessor,
     OrderStatusProcessor,
     SingleSlotReconcileProcessor,
@@ -47,6 +52,8 @@ LATE_CLICKS = "2 hours"
 LATE_PAYMENTS = "1 minute"
 # Rows up to five seconds out of order are put back; a row equal to the watermark is late.
 LATE_LOGINS = "5001 milliseconds"
+# Bursts and deadlines are decided once, so they wait for nearly all late rows.
+LATE_ATTEMPTS = "601 seconds"
 
 
 def record_keys(df: DataFrame) -> list[str]:
@@ -227,7 +234,7 @@ def capped_clicks_stream(
         ClickCapProcessor(max_count),
         CLICK_OUTPUT,
         "append",
-        "None",
+        "EventTime",
         eventTimeColumnName="ts",
     )
 
@@ -281,6 +288,15 @@ def login_pattern_stream(raw: DataFrame, within: int = 2, delay: str = LATE_LOGI
     )
 
 
+def login_bursts_stream(raw: DataFrame, within: int = 2, delay: str = LATE_ATTEMPTS) -> DataFrame:
+    """Failure bursts, each decided once ``delay`` after its end."""
+    return (
+        _attempts(raw).withWatermark("ts", delay).groupBy("user_id").transformWithStateInPandas(
+            LoginBurstProcessor(within), BURST_OUTPUT, "append", "EventTime"
+        )
+    )
+
+
 # ---------------------------------------------------------------- orders
 
 def _order_rows(raw: DataFrame, delay: str) -> DataFrame:
@@ -298,6 +314,20 @@ def order_status_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PA
     )
 
 
+def order_outcomes_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PAYMENTS) -> DataFrame:
+    """Status changes per order; the latest one of an order is its status in the batch job."""
+    return _order_rows(raw, delay).groupBy("order_id").transformWithStateInPandas(
+        OrderOutcomeProcessor(timeout), ORDER_OUTPUT, "append", "EventTime"
+    )
+
+
+def order_deadlines_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PAYMENTS) -> DataFrame:
+    """One decision per order at its deadline."""
+    return _order_rows(raw, delay).groupBy("order_id").transformWithStateInPandas(
+        OrderDeadlineProcessor(timeout), DEADLINE_OUTPUT, "append", "EventTime"
+    )
+
+
 def order_pattern_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PAYMENTS) -> DataFrame:
     return _order_rows(raw, delay).groupBy("order_id").transformWithStateInPandas(
         OrderPatternProcessor(timeout), PATTERN_OUTPUT, "append", "EventTime"

@@ -63,39 +63,43 @@ class ClickCapProcessor(StatefulProcessor):
     warning row (``warning`` true) at the first click over it, drop the rest.
 
     Rows carry their ``period`` (a day number).  Each period has its own count, so a
-    late click of the day before neither resets nor enlarges today's.  Periods more
-    than ``keep`` days behind the newest are forgotten; ``keep`` must cover the
-    stream's lateness.
+    late click of the day before neither resets nor enlarges today's.  A timer removes
+    the count once event time is a day past the last click's day, so a pair that is never
+    seen again leaves nothing behind.
     """
 
-    def __init__(self, max_count: int = 100, keep: int = 2):
+    def __init__(self, max_count: int = 100):
         self.max_count = max_count
-        self.keep = keep
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
         self.counts = handle.getMapState(
-            "counts", StructType([StructField("period", LongType())]), StructType([StructField("n", LongType())])
+            "counts", StructType([StructField("period", LongType())]),
+            StructType([StructField("n", LongType()), StructField("until_ms", LongType())]),
         )
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = _batch(rows, ["seq"])
-        counts = {int(k[0]): int(v[0]) for k, v in self.counts.iterator()}
-        before, out = dict(counts), []
-        for r in pdf.itertuples(index=False):
-            period = int(r.period)
-            n = counts[period] = counts.get(period, 0) + 1
-            if n <= self.max_count + 1:
+        out = []
+        for period, clicks in pdf.groupby("period", sort=False):
+            known = self.counts.getValue((int(period),)) if self.counts.containsKey((int(period),)) else (0, 0)
+            before = int(known[0])
+            for n, r in enumerate(clicks.head(self.max_count + 1 - before).itertuples(index=False), before + 1):
                 out.append((int(r.seq), int(r.user_id), int(r.ad_id), r.province, r.city,
                             int(r.epoch_s), pd.Timestamp(int(r.epoch_s), unit="s"), n > self.max_count))
-        oldest = max(counts) - self.keep
-        for period, n in counts.items():
-            if period < oldest:
-                if period in before:
-                    self.counts.removeKey((period,))
-            elif before.get(period) != n:
-                self.counts.updateValue((period,), (n,))
+            until = (int(clicks["epoch_s"].max()) // 86_400 + 2) * 86_400_000
+            until = max(until, int(known[1]))
+            # Past the cap the number no longer matters.
+            self.counts.updateValue((int(period),), (min(before + len(clicks), self.max_count + 1), until))
+            self.handle.registerTimer(until)
         yield from _frame(out, CLICK_OUTPUT)
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        for period in [k[0] for k, v in self.counts.iterator() if v[1] <= now]:
+            self.counts.removeKey((period,))
+        yield from ()
+
     def close(self) -> None:
         pass
 
@@ -195,6 +199,78 @@ class LoginPatternProcessor(StatefulProcessor):
         pass
 
 
+BURST_OUTPUT = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("first_fail_s", LongType()),
+        StructField("last_fail_s", LongType()),
+        StructField("fails", LongType()),
+        StructField("msg", StringType()),
+    ]
+)
+_BURST = StructType([StructField(name, LongType()) for name in ("first", "last", "fails")])
+
+
+class LoginBurstProcessor(StatefulProcessor):
+    """Bursts of failures within ``within`` seconds of the burst's first failure.
+
+    Attempts wait until no earlier one can arrive and are then scanned in order.  A failure
+    opens a burst and sets a timer ``within`` seconds after it.  Later failures join, another
+    attempt cancels the burst, and the timer or a later attempt closes it: a burst of two or
+    more gives one alert.
+    """
+
+    def __init__(self, within: int = 2, min_fails: int = 2):
+        self.within = within
+        self.min_fails = min_fails
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", _LAST)
+        self.open = handle.getValueState("open", _BURST)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch(rows, ["epoch_s", "seq"])
+        self.waiting.appendList([(bool(r.is_fail), int(r.epoch_s), int(r.seq)) for r in pdf.itertuples(index=False)])
+        for t in pdf["epoch_s"].unique():
+            self.handle.registerTimer(int(t) * 1000)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now = timerValues.getCurrentWatermarkInMs() // 1000
+        waiting = [tuple(x) for x in self.waiting.get()] if self.waiting.exists() else []
+        ready = sorted((t, seq, fail) for fail, t, seq in waiting if t <= now)
+        burst = tuple(self.open.get()) if self.open.exists() else None
+        alerts = []
+
+        def close():
+            if burst and burst[2] >= self.min_fails:
+                alerts.append((int(key[0]), *map(int, burst), f"login fail in {self.within} seconds for {burst[2]}.times"))
+
+        for t, _, fail in ready:
+            if burst and t <= burst[0] + self.within:
+                burst = (burst[0], t, burst[2] + 1) if fail else None
+                continue
+            close()
+            burst = (t, t, 1) if fail else None
+        if burst and now > burst[0] + self.within:
+            close()
+            burst = None
+        if ready:
+            self.waiting.clear()
+            if len(ready) < len(waiting):
+                self.waiting.put([x for x in waiting if x[1] > now])
+        if burst:
+            self.open.update(burst)
+            self.handle.registerTimer((burst[0] + self.within + 1) * 1000)
+        elif self.open.exists():
+            self.open.clear()
+        yield from _frame(alerts, BURST_OUTPUT)
+
+    def close(self) -> None:
+        pass
+
+
 # ---------------------------------------------------------------- orders
 
 ORDER_OUTPUT = StructType(
@@ -298,6 +374,137 @@ class OrderStatusProcessor(StatefulProcessor):
         pass
 
 
+_SIDES = StructType(
+    [
+        StructField(name, LongType())
+        for name in ("create_s", "create_seq", "pay_s", "pay_seq", "first_create_seq", "first_pay_seq", "timer_ms")
+    ]
+    + [StructField("msg", StringType())]
+)
+
+
+class _OrderSides(StatefulProcessor):
+    """What is known of an order: its earliest create and pay, and the first of each to arrive.
+
+    Orders are forgotten ``retention`` seconds of event time after their last row.
+    """
+
+    def __init__(self, timeout: int = 900, retention: int = 7 * 86_400):
+        self.timeout = timeout
+        self.retention = retention
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.order = handle.getValueState("order", _SIDES)
+
+    def _updated(self, rows) -> dict:
+        """The order with a batch of rows added, by field name."""
+        order = dict(zip(_SIDES.names, self.order.get() if self.order.exists() else [None] * len(_SIDES)))
+        pdf = _batch(rows, ["epoch_s", "seq"])
+        for side in ("create", "pay"):
+            of_side = pdf[pdf["event_type"] == side]
+            if len(of_side):
+                first = (int(of_side["epoch_s"].iloc[0]), int(of_side["seq"].iloc[0]))
+                if order[f"{side}_s"] is None or first < (order[f"{side}_s"], order[f"{side}_seq"]):
+                    order[f"{side}_s"], order[f"{side}_seq"] = first
+                arrived = int(of_side["seq"].min())
+                known = order[f"first_{side}_seq"]
+                order[f"first_{side}_seq"] = arrived if known is None else min(known, arrived)
+        self.handle.registerTimer((int(pdf["epoch_s"].max()) + self.retention) * 1000)
+        return order
+
+    def _keep(self, order: dict) -> None:
+        self.order.update(tuple(order[name] for name in _SIDES.names))
+
+    def _expired(self, order: dict, now: int) -> bool:
+        """Forget an order whose last time is long past."""
+        last = max(t for t in (order["create_s"], order["pay_s"]) if t is not None)
+        if now < (last + self.retention) * 1000:
+            return False
+        self.order.clear()
+        return True
+
+    def close(self) -> None:
+        pass
+
+
+class OrderOutcomeProcessor(_OrderSides):
+    """The current status of every order, for a table with one row per order.
+
+    An order with one side waits: a create until its deadline has passed, a pay until event
+    time reaches it.  When the other side arrives later the status is stated anew, so an
+    unpaid order that is paid in the end becomes one that was paid late.
+    """
+
+    def _status(self, order: dict) -> str:
+        create, pay = order["create_s"], order["pay_s"]
+        if create is None:
+            return "already payed but not found create"
+        if pay is None:
+            return "order timeout"
+        in_time = order["pay_seq"] < order["create_seq"] or pay - create < self.timeout
+        return "payed successfully" if in_time else "payed but already timeout"
+
+    def _stated(self, key, order: dict) -> Iterator[pd.DataFrame]:
+        msg = self._status(order)
+        if msg != order["msg"]:
+            order["msg"] = msg
+            tag = "payed" if msg == "payed successfully" else "timeout"
+            t = order["pay_s"] if order["pay_s"] is not None else order["create_s"] + self.timeout
+            yield from _frame([(int(key[0]), msg, tag, int(t))], ORDER_OUTPUT)
+        self._keep(order)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        order = self._updated(rows)
+        if order["create_s"] is not None and order["pay_s"] is not None:
+            yield from self._stated(key, order)
+            return
+        wait = order["pay_s"] if order["create_s"] is None else order["create_s"] + self.timeout
+        order["timer_ms"] = wait * 1000
+        self.handle.registerTimer(order["timer_ms"])
+        self._keep(order)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.order.exists():
+            order, now = dict(zip(_SIDES.names, self.order.get())), expiredTimerInfo.getExpiryTimeInMs()
+            if not self._expired(order, now) and now == order["timer_ms"]:
+                yield from self._stated(key, order)
+
+
+DEADLINE_OUTPUT = StructType(
+    [StructField("order_id", LongType()), StructField("msg", StringType()), StructField("deadline_s", LongType())]
+)
+
+
+class OrderDeadlineProcessor(_OrderSides):
+    """One decision per order, when its deadline has passed: was it paid by then?
+
+    Orders whose pay arrived before their create are left out.
+    """
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        order = self._updated(rows)
+        if order["create_s"] is not None and order["msg"] is None:
+            # A row at the deadline itself still counts.
+            order["timer_ms"] = (order["create_s"] + self.timeout + 1) * 1000
+            self.handle.registerTimer(order["timer_ms"])
+        self._keep(order)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.order.exists():
+            return
+        order, now = dict(zip(_SIDES.names, self.order.get())), expiredTimerInfo.getExpiryTimeInMs()
+        if self._expired(order, now) or now != order["timer_ms"] or order["msg"] is not None:
+            return
+        deadline = order["create_s"] + self.timeout
+        paid = order["pay_s"] is not None and order["pay_s"] <= deadline
+        order["msg"] = "order payed successfully" if paid else "order timeout"
+        self._keep(order)
+        if order["first_pay_seq"] is None or order["first_pay_seq"] >= order["first_create_seq"]:
+            yield from _frame([(int(key[0]), order["msg"], deadline)], DEADLINE_OUTPUT)
+
+
 PATTERN_OUTPUT = StructType(
     [
         StructField("order_id", LongType()),
