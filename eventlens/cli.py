@@ -17,8 +17,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.ingest import parse_behavior_lines
-from eventlens.sources.tables import read_feed_stream
+from eventlens.operators.text_feeds import TEXT_FEEDS
+from eventlens.plans.landing import FEEDS, land_feeds, land_text_feeds, start_landing
+from eventlens.sources.tables import read_feed_stream, read_lines
 from eventlens.streaming import jobs, sinks
+from eventlens.streaming.rollups import start_visitor_rollup
 
 BATCH_JOBS = {
     "ingest_behavior": ("behavior", "ingest_behavior"),
@@ -33,6 +36,7 @@ BATCH_JOBS = {
     "page_view_counts": ("behavior", "page_view_counts"),
     "unique_visitors": ("behavior", "unique_visitors"),
     "bitmap_visitors": ("behavior", "bitmap_visitors"),
+    "visitor_rollup": ("behavior", "visitor_rollup"),
     "traffic_hourly": ("behavior", "traffic_hourly"),
     "approx_unique_visitors": ("behavior", "approx_unique_visitors"),
     "running_unique_visitors": ("behavior", "running_unique_visitors"),
@@ -108,7 +112,8 @@ def run_stream(job: str, args) -> list:
         return os.path.join(out, name), os.path.join(ck, name)
 
     started = []
-    if job in ("hot_items", "page_views", "unique_visitors", "bitmap_visitors", "behavior_dedup"):
+    if job in ("hot_items", "page_views", "unique_visitors", "bitmap_visitors", "behavior_dedup", "visitor_rollup",
+               "user_sessions"):
         raw, rejects = _behavior(spark, args)
         if rejects is not None:
             started.append(sinks.write_append(rejects, *at("rejects"), trig))
@@ -120,44 +125,41 @@ def run_stream(job: str, args) -> list:
         elif job == "unique_visitors":
             started.append(sinks.write_append(jobs.hourly_visitors_stream(raw), *at("unique_visitors"), trig))
         elif job == "bitmap_visitors":
-            started.append(sinks.upsert_latest(jobs.bitmap_visitors_stream(raw), *at("bitmap_visitors"), trigger=trig))
+            started.append(sinks.upsert_latest(jobs.bitmap_visitors_stream(raw), os.path.join(out, "bitmap_visitors"),
+                                               ["window_end"], os.path.join(ck, "bitmap_visitors"), trigger=trig))
+        elif job == "visitor_rollup":
+            started.append(start_visitor_rollup(raw, out, os.path.join(ck, job), trig))
+        elif job == "user_sessions":
+            started.append(sinks.write_append(jobs.user_sessions_stream(raw, args.idle), *at("sessions"), trig))
         else:
             started.append(sinks.write_append(jobs.behavior_records_stream(raw), *at("records"), trig))
-    elif job in ("hot_urls", "hot_urls_revise"):
-        lines = _feed(spark, args, "access_log")
-        bad = jobs.hits_stream(lines).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
-        started.append(sinks.write_append(bad, *at("quarantine"), trig))
-        if job == "hot_urls":
-            started.append(jobs.start_ranked_job(jobs.url_counts_stream(lines), jobs.rank_urls, jobs.url_report,
-                                                 out, os.path.join(ck, "ranking"), trig))
-        else:
-            started.append(jobs.start_revised_rankings(jobs.url_counts_stream(lines, mode="revise"), out,
-                                                       os.path.join(ck, "ranking"), trigger=trig))
+    elif job == "hot_urls":
+        started.append(jobs.start_url_rankings(_feed(spark, args, "access_log"), out, os.path.join(ck, job), trigger=trig))
     elif job in ("marketing_channel", "marketing_total"):
-        raw = _feed(spark, args, "marketing_events")
-        stream = jobs.marketing_counts_stream(raw, by_channel=job == "marketing_channel")
-        started.append(sinks.write_append(stream, *at(job), trig))
+        started.append(jobs.start_marketing_counts(_feed(spark, args, "marketing_events"), os.path.join(out, job),
+                                                   os.path.join(ck, job), job == "marketing_channel", trig))
     elif job in ("ad_geo", "ad_cap_wall_clock"):
-        raw = _feed(spark, args, "ad_clicks")
         reset = "wall_clock" if job == "ad_cap_wall_clock" else "event_day"
-        started.append(sinks.write_append(
-            jobs.province_counts_stream(jobs.capped_clicks_stream(raw, reset=reset)), *at("provinces"), trig))
-        started.append(sinks.write_append(
-            jobs.click_warnings_stream(jobs.capped_clicks_stream(_feed(spark, args, "ad_clicks"), reset=reset)),
-            *at("warnings"), trig))
+        started.append(jobs.start_click_cap(_feed(spark, args, "ad_clicks"), out, os.path.join(ck, job), reset=reset,
+                                            trigger=trig))
     elif job == "login_fail":
         started.append(sinks.write_append(jobs.login_pairs_stream(_feed(spark, args, "login_events")),
                                           *at("alerts"), trig))
     elif job == "login_fail_cep":
         started.append(sinks.write_append(jobs.login_pattern_stream(_feed(spark, args, "login_events")),
                                           *at("alerts"), trig))
+    elif job == "login_bursts":
+        started.append(sinks.write_append(jobs.login_bursts_stream(_feed(spark, args, "login_events")), *at("alerts"), trig))
+    elif job == "order_deadlines":
+        started.append(sinks.write_append(jobs.order_deadlines_stream(_feed(spark, args, "order_events")),
+                                          *at("decisions"), trig))
     elif job in ("order_timeout", "order_status"):
         raw = _feed(spark, args, "order_events")
-        stream = jobs.order_pattern_stream(raw) if job == "order_timeout" else jobs.order_status_stream(raw)
+        stream = jobs.order_pattern_stream(raw) if job == "order_timeout" else jobs.order_outcomes_stream(raw)
         started.append(sinks.route_outputs(
             stream, "tag", {"payed": os.path.join(out, "payed"), "timeout": os.path.join(out, "timeout")},
             os.path.join(ck, job), trigger=trig,
-            all_rows_path=os.path.join(out, "status") if job == "order_status" else None))
+            all_rows_path=os.path.join(out, "status") if job == "order_status" else None, keys=["order_id"]))
     elif job in ("tx_match", "tx_reconcile", "tx_single_slot"):
         o, r = _feed(spark, args, "order_events"), _feed(spark, args, "receipts")
         if job == "tx_match":
@@ -172,6 +174,10 @@ def run_stream(job: str, args) -> list:
         raw = jobs.behavior_records_stream(_feed(spark, args, "user_behavior"))
         msgs = raw.select("seq", behavior_line(raw).alias("value"))
         started.append(sinks.write_kafka_lines(msgs, args.kafka, args.topic, os.path.join(ck, "publish"), trigger=trig))
+    elif job == "land_text":
+        for feed in args.query.split(",") if args.query else TEXT_FEEDS:
+            lines = read_lines(spark, os.path.join(args.feeds, feed), streaming=True)
+            started.append(start_landing(lines, feed, out, os.path.join(ck, feed), args.on_error, trig))
     else:
         raise SystemExit(f"unknown streaming job {job}")
     return started
@@ -197,23 +203,22 @@ def append_quality_report(spark: SparkSession, feeds: str, history: str) -> None
 
 def run_landing(args) -> None:
     """Write valid rows and rejects of the chosen feeds, or of all."""
-    from eventlens.plans.landing import FEEDS, land_feeds
-
     names = args.query.split(",") if args.query else list(FEEDS)
     land_feeds(session("land"), args.feeds, args.output, names, args.on_error)
 
 
 STREAM_JOBS = [
-    "hot_items", "hot_urls", "hot_urls_revise", "page_views", "unique_visitors", "bitmap_visitors",
+    "hot_items", "hot_urls", "page_views", "unique_visitors", "bitmap_visitors",
     "behavior_dedup", "behavior_publish", "marketing_channel", "marketing_total", "ad_geo",
     "ad_cap_wall_clock", "login_fail", "login_fail_cep", "order_timeout", "order_status",
-    "tx_match", "tx_reconcile", "tx_single_slot",
+    "tx_match", "tx_reconcile", "tx_single_slot", "login_bursts", "order_deadlines", "visitor_rollup", "user_sessions",
+    "land_text",
 ]
 
 
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="eventlens")
-    p.add_argument("job", help="a streaming job, 'batch', 'land', or 'quality_report'")
+    p.add_argument("job", help="a streaming job, 'batch', 'land', 'land_text' (a stream with --checkpoint), or 'quality_report'")
     p.add_argument("query", nargs="?", help="batch query name (with 'batch'), or feeds to land, comma-separated")
     p.add_argument("--feeds", required=True, help="folder of the feeds")
     p.add_argument("--output", required=True, help="folder for result tables")
@@ -221,7 +226,8 @@ def main(argv=None) -> None:
     p.add_argument("--trigger", default="availableNow", help="'availableNow' or an interval like '1 minute'")
     p.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     p.add_argument("--on-error", default="quarantine", choices=["quarantine", "fail"],
-                   help="with 'land': set bad records aside, or stop at the first")
+                   help="with 'land' and 'land_text': set bad records aside, or stop at the first")
+    p.add_argument("--idle", type=int, default=1800, help="with 'user_sessions': idle seconds that end a visit")
     p.add_argument("--kafka", help="bootstrap servers of the behavior topic")
     p.add_argument("--topic", default="user_behavior")
     args = p.parse_args(argv)
@@ -229,6 +235,9 @@ def main(argv=None) -> None:
         run_batch(args.query, args)
     elif args.job == "land":
         run_landing(args)
+    elif args.job == "land_text" and not args.checkpoint:
+        feeds = args.query.split(",") if args.query else TEXT_FEEDS
+        land_text_feeds(session("land"), args.feeds, args.output, feeds, args.on_error)
     elif args.job == "quality_report":
         append_quality_report(session("quality"), args.feeds, args.output)
     else:

@@ -66,38 +66,68 @@ def tx_interval_join(
     return p.join(r, cond, "inner").select(*PAIR_COLUMNS)
 
 
-def _partners(pays: DataFrame, receipts: DataFrame, tolerance: int | None) -> Column:
-    """Join condition: equal transaction id and, with a tolerance, times that near."""
-    same = pays["tx_id"] == receipts["r_tx_id"]
-    if tolerance is None:
-        return same
-    return same & receipts["receipt_s"].between(pays["pay_s"] - F.lit(tolerance), pays["pay_s"] + F.lit(tolerance))
+def _spread(rows: DataFrame, tolerance: int, bucket: int) -> DataFrame:
+    """A copy of each row for every time bucket that lies within ``tolerance`` seconds."""
+    copies = F.explode(F.sequence(floor_div(F.col("t") - tolerance, bucket), floor_div(F.col("t") + tolerance, bucket)))
+    return rows.select("*", copies.alias("bucket"))
+
+
+def without_partner(rows: DataFrame, others: DataFrame, tolerance: int, bucket: int = BUCKET) -> DataFrame:
+    """Rows (tx_id, t, ...) with none of ``others`` (tx_id, t) within ``tolerance`` seconds.
+
+    Both sides meet in short time buckets, so the rows of one id are spread over many tasks.
+    Rows without a time have no partner.
+    """
+    bucket = max(bucket, 2 * tolerance + 1)
+    near = _spread(others.select("tx_id", "t").where("t is not null").distinct(), tolerance, bucket)
+    near = near.select(F.col("tx_id").alias("other_id"), F.col("t").alias("other_t"), F.col("bucket").alias("other_bucket"))
+    own = rows.withColumn("bucket", floor_div("t", bucket))
+    same = (
+        (F.col("tx_id") == F.col("other_id")) & (F.col("bucket") == F.col("other_bucket"))
+        & F.col("other_t").between(F.col("t") - tolerance, F.col("t") + tolerance)
+    )
+    return own.join(near, same, "left_anti").drop("bucket")
 
 
 def unmatched_pays(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Payments with no receipt of their tx_id within the tolerance."""
-    r = receipt_rows(receipts)
-    return pays.join(r, _partners(pays, r, tolerance), "left_anti")
+    others = receipts.select("tx_id", F.col("epoch_s").alias("t"))
+    return without_partner(pays.withColumn("t", F.col("pay_s")), others, tolerance).drop("t")
 
 
 def unmatched_receipts(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Receipts with no payment of their tx_id within the tolerance."""
-    r = receipt_rows(receipts)
-    return r.join(pays, _partners(pays, r, tolerance), "left_anti")
+    rows = receipt_rows(receipts).withColumnRenamed("r_tx_id", "tx_id").withColumn("t", F.col("receipt_s"))
+    others = pays.select("tx_id", F.col("pay_s").alias("t"))
+    return without_partner(rows, others, tolerance).drop("t").withColumnRenamed("tx_id", "r_tx_id")
 
 
 def tx_reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int | None = TOLERANCE) -> DataFrame:
     """Matched pairs plus leftover payments and receipts, labelled in ``status``.
 
-    One full outer join; ``tolerance=None`` matches on the transaction id alone.
+    With a tolerance, pairs and leftovers are found in time buckets, so one transaction id with
+    very many rows is spread over tasks.  ``tolerance=None`` matches on the transaction id alone:
+    one full outer join, whose pairs of a hot id are the result itself.
     """
+    if tolerance is not None:
+        absent = lambda name, kind: F.lit(None).cast(kind).alias(name)
+        pairs = tx_interval_join(pays, receipts, tolerance).select("*", F.lit(MATCHED).alias("status"))
+        paid = unmatched_pays(pays, receipts, tolerance).select(
+            "tx_id", "order_id", "pay_s", "pay_seq", absent("pay_channel", "string"), absent("receipt_s", "long"),
+            absent("receipt_seq", "long"), F.lit(UNMATCHED_PAYS).alias("status"),
+        )
+        received = unmatched_receipts(pays, receipts, tolerance).select(
+            F.col("r_tx_id").alias("tx_id"), absent("order_id", "long"), absent("pay_s", "long"), absent("pay_seq", "long"),
+            "pay_channel", "receipt_s", "receipt_seq", F.lit(UNMATCHED_RECEIPTS).alias("status"),
+        )
+        return pairs.unionByName(paid).unionByName(received)
     r = receipt_rows(receipts)
     status = (
         F.when(F.col("pay_seq").isNull(), F.lit(UNMATCHED_RECEIPTS))
         .when(F.col("receipt_seq").isNull(), F.lit(UNMATCHED_PAYS))
         .otherwise(F.lit(MATCHED))
     )
-    return pays.join(r, _partners(pays, r, tolerance), "full_outer").select(
+    return pays.join(r, pays["tx_id"] == r["r_tx_id"], "full_outer").select(
         F.coalesce(F.col("tx_id"), F.col("r_tx_id")).alias("tx_id"),
         "order_id", "pay_s", "pay_seq", "pay_channel", "receipt_s", "receipt_seq",
         status.alias("status"),

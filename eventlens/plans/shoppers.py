@@ -18,14 +18,21 @@ def user_sessions(spark: SparkSession, base: str, idle: int = IDLE) -> DataFrame
     summed up before they meet.  Spark also merges windows that only touch, hence
     the gap of one second less.
     """
-    records = (
-        behavior(spark, base)
-        .where("user_id is not null and epoch_s is not null")
-        .select("seq", "user_id", "epoch_s", is_exactly("behavior", "pv").alias("view"), is_exactly("behavior", "buy").alias("buy"))
-        .distinct()
+    return sessions_of(session_records(behavior(spark, base)).distinct(), idle)
+
+
+def session_records(raw: DataFrame) -> DataFrame:
+    """What a visit needs to know of each record."""
+    return raw.where("user_id is not null and epoch_s is not null").select(
+        "seq", "user_id", "epoch_s", is_exactly("behavior", "pv").alias("view"), is_exactly("behavior", "buy").alias("buy"),
+        F.timestamp_seconds("epoch_s").alias("ts"),
     )
+
+
+def sessions_of(records: DataFrame, idle: int = IDLE) -> DataFrame:
+    """Visits from :func:`session_records`, of a table or of a stream with a watermark on ``ts``."""
     return (
-        records.groupBy("user_id", F.session_window(F.timestamp_seconds("epoch_s"), f"{idle - 1} seconds"))
+        records.groupBy("user_id", F.session_window("ts", f"{idle - 1} seconds"))
         .agg(
             F.min("epoch_s").alias("start_s"),
             F.max("epoch_s").alias("end_s"),

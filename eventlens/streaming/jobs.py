@@ -6,11 +6,8 @@ checkpoint so the job resumes after a stop.  Event time is ``ts``, derived
 from the epoch columns; watermarks are never zero, because row-level state
 drops rows equal to the watermark.
 
-Sliding windows follow the pane idea on streams too: each row is copied to its
-window ends first (``size / slide`` copies of a narrow row, not of the whole
-record), the watermark is put on the window end, and the aggregate groups by
-it, so state is one row per (window, key) and is dropped once the window is
-final.
+Sliding windows are counted from stored panes (:mod:`eventlens.streaming.window_table`),
+so no row is copied to the windows that hold it.
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ from eventlens.functions.columns import bitmap_offset, floor_div, is_exactly, st
 from eventlens.operators.ingest import parse_access_log
 from eventlens.operators.ranking import leaderboard_text, top_n
 from eventlens.operators.windows import tumbling_end
+from eventlens.plans.shoppers import IDLE, session_records, sessions_of
 from eventlens.streaming import sinks
 from eventlens.streaming.stateful import (
     ALERT_OUTPUT,
@@ -44,10 +42,10 @@ from eventlens.streaming.stateful import (
     OrderStatusProcessor,
     SingleSlotReconcileProcessor,
 )
+from eventlens.streaming.window_table import WindowTable
 
 # How late the feeds deliver rows that still count (``late_arrivals`` measures it).
 LATE_BEHAVIOR = 3 * 3600
-LATE_MARKETING_MS = 3_600_000
 LATE_CLICKS = "2 hours"
 LATE_PAYMENTS = "1 minute"
 # Rows up to five seconds out of order are put back; a row equal to the watermark is late.
@@ -65,33 +63,6 @@ def _seconds(col: str = "epoch_s") -> Column:
     return F.timestamp_seconds(F.col(col))
 
 
-def window_end_copies(df: DataFrame, time_col: str, size: int, slide: int, unit: str = "s") -> DataFrame:
-    """One copy of each row per window end holding it (``window_end`` epoch,
-    ``window_end_ts`` timestamp); ``slide`` must divide ``size``."""
-    t = F.col(time_col)
-    first = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
-    last = t - F.pmod(t, F.lit(slide)) + F.lit(size)
-    out = df.withColumn("window_end", F.explode(F.sequence(first, last, F.lit(slide))))
-    to_ts = F.timestamp_seconds if unit == "s" else F.timestamp_millis
-    return out.withColumn("window_end_ts", to_ts("window_end"))
-
-
-def sliding_counts_stream(
-    df: DataFrame, time_col: str, size: int, slide: int, keys: list[str], delay: int, unit: str = "s"
-) -> DataFrame:
-    """Append-mode sliding counts: a window is emitted once the watermark has
-    passed its end by ``delay`` (same unit as the times)."""
-    copies = window_end_copies(df.select(time_col, *keys), time_col, size, slide, unit)
-    scale = 1 if unit == "s" else 1000
-    wm = f"{(size + delay) * 1000 // scale} milliseconds"
-    return (
-        copies.withWatermark("window_end_ts", wm)
-        .groupBy("window_end_ts", "window_end", *keys)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .drop("window_end_ts")
-    )
-
-
 # ---------------------------------------------------------------- behavior
 
 def page_view_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
@@ -107,6 +78,12 @@ def behavior_records_stream(raw: DataFrame, retention: str = "1 hour") -> DataFr
     return arrived.dropDuplicatesWithinWatermark(record_keys(raw)).drop("_arrival")
 
 
+def user_sessions_stream(raw: DataFrame, idle: int = IDLE, delay: int = LATE_BEHAVIOR) -> DataFrame:
+    """Finished visits, each emitted once no row up to ``delay`` seconds late can extend it."""
+    records = session_records(raw).withWatermark("ts", f"{delay} seconds")
+    return sessions_of(records.dropDuplicatesWithinWatermark(["seq"]), idle)
+
+
 def hourly_page_views_stream(raw: DataFrame, delay: int = LATE_BEHAVIOR) -> DataFrame:
     views = page_view_stream(raw, delay)
     return views.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("pv")).select(
@@ -172,21 +149,6 @@ def hits_stream(lines: DataFrame) -> DataFrame:
     return parsed.select("seq", "line", "reason", F.get(F.col("_tok"), 6).alias("url"), "epoch_s")
 
 
-def url_counts_stream(lines: DataFrame, delay: int = 1, lateness: int = 60, mode: str = "final") -> DataFrame:
-    """Sliding URL hit counts.  ``final`` waits ``delay + lateness`` and emits each
-    window once (append); ``revise`` emits updated counts every batch (update)."""
-    hits = hits_stream(lines).where(F.col("reason").isNull()).select("url", "epoch_s")
-    if mode == "final":
-        return sliding_counts_stream(hits, "epoch_s", 600, 5, ["url"], delay + lateness)
-    copies = window_end_copies(hits, "epoch_s", 600, 5)
-    return (
-        copies.withWatermark("window_end_ts", f"{600 + delay + lateness} seconds")
-        .groupBy("window_end_ts", "window_end", "url")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .drop("window_end_ts")
-    )
-
-
 def rank_urls(counts: DataFrame, n: int = 5) -> DataFrame:
     ranked = top_n(counts, n, tie_cols=["url"])
     return ranked.select("window_end", F.col("rank").cast("int"), "url", "cnt")
@@ -202,16 +164,14 @@ def url_report(ranked: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- marketing
 
-def marketing_counts_stream(raw: DataFrame, by_channel: bool = True, delay_ms: int = LATE_MARKETING_MS) -> DataFrame:
-    cond = F.col("behavior").isNotNull() & (F.col("behavior") != "UNINSTALL")
-    keys = ["channel", "behavior"] if by_channel else []
+def marketing_actions(raw: DataFrame, by_channel: bool = True) -> DataFrame:
+    """Actions that count, with their ``time`` in milliseconds."""
+    known = F.col("behavior").isNotNull() & (F.col("behavior") != "UNINSTALL")
     if by_channel:
-        cond = cond & F.col("channel").isNotNull()
-    counts = sliding_counts_stream(raw.where(cond), "epoch_ms", 3_600_000, 10_000, keys, delay_ms, unit="ms")
-    cols = [(F.col("window_end") - F.lit(3_600_000)).alias("window_start"), "window_end"]
-    if by_channel:
-        return counts.select(*cols, "channel", "behavior", "cnt")
-    return counts.select(*cols, F.lit("app marketing").alias("channel"), F.lit("total").alias("behavior"), "cnt")
+        return raw.where(known & F.col("channel").isNotNull()).select(F.col("epoch_ms").alias("time"), "channel", "behavior")
+    return raw.where(known).select(
+        F.col("epoch_ms").alias("time"), F.lit("app marketing").alias("channel"), F.lit("total").alias("behavior")
+    )
 
 
 # ---------------------------------------------------------------- ads
@@ -239,24 +199,7 @@ def capped_clicks_stream(
     )
 
 
-def province_counts_stream(capped: DataFrame) -> DataFrame:
-    """Capped clicks per province, one-hour windows sliding by five seconds.
-
-    Minute sums are taken every five seconds first.  Each hour is then the sum of the 60
-    minutes that tile it, which all end at the same second of a minute.  A click is so
-    copied 12 times and a minute sum 60 times, where direct windows would take 720 copies.
-    """
-    passing = capped.where(~F.col("warning")).select(stripped("province").alias("province"), "ts")
-    minutes = passing.groupBy(F.window("ts", "1 minute", "5 seconds"), "province").agg(F.count(F.lit(1)).alias("n"))
-    second = F.pmod(F.unix_seconds(F.col("window.end")), F.lit(60))
-    hours = minutes.groupBy(
-        F.window(F.window_time("window"), "1 hour", "1 minute"), second.alias("second"), "province"
-    ).agg(F.sum("n").alias("cnt"))
-    window_end = F.unix_seconds(F.col("window.end")) - F.pmod(60 - F.col("second"), F.lit(60))
-    return hours.select(window_end.alias("window_end"), "province", "cnt")
-
-
-def click_warnings_stream(capped: DataFrame, max_count: int = 100) -> DataFrame:
+def click_warnings(capped: DataFrame, max_count: int = 100) -> DataFrame:
     return capped.where("warning").select(
         "user_id", "ad_id", F.floor(F.col("epoch_s") / 86400).alias("day"), "seq", "epoch_s",
         F.lit(f"Click over maxCount{max_count}times today").alias("msg"),
@@ -419,28 +362,61 @@ def start_ranked_job(
     return sinks.write_batches(counts, checkpoint, handle, "append", trigger)
 
 
-def start_revised_rankings(
-    counts: DataFrame, output: str, checkpoint: str, n: int = 5, trigger: str | None = "availableNow"
+def start_url_rankings(
+    lines: DataFrame, output: str, checkpoint: str, n: int = 5, delay: int = 1, trigger: str | None = "availableNow"
 ) -> StreamingQuery:
-    """Upsert updated window counts, then re-rank every touched window in full."""
-    spark = counts.sparkSession
+    """Rank every ten-minute window, sliding by five seconds, when it ends; rank it again for late lines.
+
+    Rankings are in ``<output>/ranking``, and lines that do not parse in ``<output>/quarantine``.
+    """
+    table = url_rankings(lines.sparkSession, output, n, delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts_path = _out(output, "counts")
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _out(counts_path, f"batch_id={batch_id}")
-        )
-        touched = batch.select("window_end").distinct()
-        current = sinks.read_latest(spark, counts_path, ["window_end", "url"]).join(touched, "window_end", "left_semi")
-        rank_urls(current, n).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _out(output, f"ranking/batch_id={batch_id}")
-        )
+        parsed = hits_stream(batch)
+        bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+        bad.write.mode("overwrite").parquet(_out(output, f"quarantine/batch_id={batch_id}"))
+        table.add(parsed.where(F.col("reason").isNull()).select(F.col("epoch_s").alias("time"), "url"), batch_id)
+
+    return sinks.write_batches(lines, checkpoint, handle, trigger=trigger)
+
 
-    return sinks.write_batches(counts, checkpoint, handle, "update", trigger)
+def url_rankings(spark: SparkSession, output: str, n: int = 5, delay: int = 1) -> WindowTable:
+    return WindowTable(
+        spark, _out(output, "ranking"), 600, 5, ["url"], delay, lambda counts: rank_urls(counts, n), ["window_end", "rank"]
+    )
+
+
+def marketing_windows(spark: SparkSession, output: str, delay: int = 1000) -> WindowTable:
+    start = lambda counts: counts.select((F.col("window_end") - 3_600_000).alias("window_start"), "*")
+    return WindowTable(spark, output, 3_600_000, 10_000, ["channel", "behavior"], delay, start, ["window_end", "channel", "behavior"])
 
 
-def read_revised_rankings(spark: SparkSession, output: str) -> DataFrame:
-    """Current ranking per window: the one written by the window's latest batch."""
-    df = spark.read.option("recursiveFileLookup", "true").parquet(_out(output, "ranking"))
-    latest = df.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
-    return df.join(latest, ["window_end", "batch_id"]).drop("batch_id")
+def start_marketing_counts(
+    raw: DataFrame, output: str, checkpoint: str, by_channel: bool = True, trigger: str | None = "availableNow"
+) -> StreamingQuery:
+    """Marketing actions per hour, sliding by ten seconds."""
+    table = marketing_windows(raw.sparkSession, output)
+    return sinks.write_batches(marketing_actions(raw, by_channel), checkpoint, table.add, trigger=trigger)
+
+
+def province_windows(spark: SparkSession, output: str, delay: int = 1) -> WindowTable:
+    return WindowTable(spark, _out(output, "provinces"), 3600, 5, ["province"], delay)
+
+
+def start_click_cap(
+    raw: DataFrame, output: str, checkpoint: str, max_count: int = 100, reset: str = "event_day",
+    trigger: str | None = "availableNow",
+) -> StreamingQuery:
+    """One pass through the cap with two outputs: warnings, and passing clicks per province and hour."""
+    provinces = province_windows(raw.sparkSession, output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            click_warnings(batch, max_count).write.mode("overwrite").parquet(_out(output, f"warnings/batch_id={batch_id}"))
+            passing = batch.where(~F.col("warning"))
+            provinces.add(passing.select(F.col("epoch_s").alias("time"), stripped("province").alias("province")), batch_id)
+        finally:
+            batch.unpersist()
+
+    return sinks.write_batches(capped_clicks_stream(raw, max_count, reset), checkpoint, handle, trigger=trigger)

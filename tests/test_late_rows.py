@@ -67,8 +67,9 @@ def test_wall_clock_cap_ends_and_counts_over_batches(spark, work):
 def test_late_marketing_row_counts(spark, work):
     row = lambda seq, t: (seq, "u", "CLICK", "c", t * 1000)
     raw = batches(spark, work, FEED_SCHEMAS["marketing_events"], [row(1, T)], [row(2, T - 1800)], [row(3, T + DAY)])
-    got = result(spark, jobs.marketing_counts_stream(raw, by_channel=False), work)
-    assert sum(r[-1] for r in got if r[1] <= (T + 3600) * 1000) == 720
+    jobs.start_marketing_counts(raw, work, os.path.join(work, "ckpt"), by_channel=False).awaitTermination()
+    got = jobs.marketing_windows(spark, work).read().where(F.col("window_end") <= (T + 3600) * 1000)
+    assert got.agg(F.sum("cnt")).first()[0] == 720
 
 
 def order(seq, number, kind, t):

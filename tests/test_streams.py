@@ -12,7 +12,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import ads, behavior, logins, marketing, orders, payments, weblog
+from eventlens.plans import ads, behavior, logins, marketing, orders, payments, shoppers, weblog
 from eventlens.sources.tables import FEED_SCHEMAS, read_feed
 from eventlens.streaming import jobs, sinks
 
@@ -86,6 +86,12 @@ def test_hourly_visitors(spark, sf_small, work):
     same(got, behavior.unique_visitors(spark, sf_small))
 
 
+def test_user_sessions(spark, sf_small, work):
+    raw = replay(spark, sf_small, "user_behavior", os.path.join(work, "in"))
+    got = appended(spark, jobs.user_sessions_stream(raw), work).where(F.col("start_s") < FAR)
+    same(got, shoppers.user_sessions(spark, sf_small))
+
+
 def test_bitmap_visitors_upserted(spark, sf_small, work):
     raw = replay(spark, sf_small, "user_behavior", os.path.join(work, "in"))
     table = os.path.join(work, "latest")
@@ -105,45 +111,30 @@ def test_hot_items_ranked_per_batch(spark, sf_small, work):
     same(reports.where(F.col("window_end") < FAR), behavior.hot_items_report(spark, sf_small))
 
 
-def test_hot_urls_final(spark, sf_small, work):
-    lines = replay(spark, sf_small, "access_log", os.path.join(work, "in"))
-    out = os.path.join(work, "out")
-    run(jobs.start_ranked_job(jobs.url_counts_stream(lines), jobs.rank_urls, jobs.url_report, out,
-                              os.path.join(work, "ckpt")))
-    got = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out, "ranking"))
-    expect = weblog.hot_urls(spark, sf_small)
-    # Lines more than 61 s behind the latest time are dropped by the stream.
-    got = got.where(F.col("window_end") < FAR)
-    assert got.count() <= expect.count() + 5
-    assert got.join(expect, ["window_end", "rank"]).count() >= 0.95 * expect.count()
-
-
-def test_hot_urls_revised_rankings(spark, sf_small, work):
-    lines = replay(spark, sf_small, "access_log", os.path.join(work, "in"), slices=1)
-    out = os.path.join(work, "out")
-    run(jobs.start_revised_rankings(jobs.url_counts_stream(lines, mode="revise"), out, os.path.join(work, "ckpt")))
-    got = jobs.read_revised_rankings(spark, out).where(F.col("window_end") < FAR)
-    same(got, weblog.hot_urls(spark, sf_small))
+@pytest.mark.parametrize("slices", [1, 4])
+def test_url_rankings_with_late_lines(spark, sf_small, work, slices):
+    lines = replay(spark, sf_small, "access_log", os.path.join(work, "in"), slices)
+    run(jobs.start_url_rankings(lines, work, os.path.join(work, "ckpt")))
+    same(jobs.url_rankings(spark, work).read().where(F.col("window_end") < FAR), weblog.hot_urls(spark, sf_small))
+    bad = spark.read.parquet(os.path.join(work, "quarantine")).drop("batch_id")
+    same(bad, weblog.access_log_rejects(spark, sf_small))
 
 
-def test_marketing_counts(spark, sf_small, work):
+@pytest.mark.parametrize("job", [marketing.marketing_by_channel, marketing.marketing_total])
+def test_marketing_counts(spark, sf_small, work, job):
     raw = replay(spark, sf_small, "marketing_events", os.path.join(work, "in"))
-    got = appended(spark, jobs.marketing_counts_stream(raw, by_channel=True), work)
-    same(got.where(F.col("channel") != "sentinel"), marketing.marketing_by_channel(spark, sf_small))
-
-
-def test_click_cap_and_provinces(spark, sf_small, work):
-    sinks.use_rocksdb_state(spark)
-    raw = replay(spark, sf_small, "ad_clicks", os.path.join(work, "in"), slices=2)
-    got = appended(spark, jobs.province_counts_stream(jobs.capped_clicks_stream(raw)), work)
-    same(got.where(F.col("province") != "sentinel"), ads.ad_clicks_by_province(spark, sf_small))
+    run(jobs.start_marketing_counts(raw, work, os.path.join(work, "ckpt"), job is marketing.marketing_by_channel))
+    got = jobs.marketing_windows(spark, work).read()
+    same(got.where(F.col("window_end") < FAR * 1000), job(spark, sf_small))
 
 
-def test_click_warnings(spark, odd_dir, work):
+def test_click_cap_feeds_two_outputs(spark, odd_dir, work):
     sinks.use_rocksdb_state(spark)
     raw = replay(spark, odd_dir, "ad_clicks", os.path.join(work, "in"), slices=2)
-    got = appended(spark, jobs.click_warnings_stream(jobs.capped_clicks_stream(raw)), work)
-    same(got, ads.ad_blacklist_warnings(spark, odd_dir))
+    run(jobs.start_click_cap(raw, work, os.path.join(work, "ckpt")))
+    got = jobs.province_windows(spark, work).read().where(F.col("window_end") < FAR)
+    same(got, ads.ad_clicks_by_province(spark, odd_dir))
+    same(spark.read.parquet(os.path.join(work, "warnings")).drop("batch_id"), ads.ad_blacklist_warnings(spark, odd_dir))
 
 
 def test_login_pairs(spark, sf_small, work):
