@@ -235,6 +235,7 @@ def identify_language(
         return docs.drop("lang_pred", "score").select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     guess = F.pandas_udf(predict, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
+    guess = guess.asNondeterministic()  # else a filter on the result would run the network a second time
     guessed = docs.select(as_struct(columns).alias("row"), has_letter.alias("has_letter"), guess(text_col).alias("guess"))
     return guessed.select(
         *[F.col("row")[c].alias(c) for c in columns],

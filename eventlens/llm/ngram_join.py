@@ -4,16 +4,15 @@ Which documents share how many n-grams is the product of the document by n-gram
 incidence matrix with its transpose.  Two bounds that follow from the set sizes
 keep that product small.
 
-*Candidate blocks.*  If two sets have a similarity of ``p`` percent or more, at
-most ``(|A| + |B|) * (100 - p) / (100 + p)`` n-grams belong to one of them only.
-The n-gram columns are dealt into more blocks than that, so at least one block is
-equal in both.  A document therefore emits one hash per block, and only documents
-that share one can link.  A passage that many documents hold fills no block by
-itself, so it brings no unrelated documents together.
-
-*Block products.*  Documents that share block hashes, directly or over others,
-form a group.  Overlap counts within a group accumulate over slices of its n-gram
-columns as products of small dense matrices, pairs below the size bound are
+*Candidate columns.*  If two sets have a similarity of ``p`` percent or more, they share
+at least ``p`` percent of the n-grams of either.  With the n-grams of all documents in one
+order, each of the two sets then has one of the shared ones among its first
+``(100 - p)`` percent and one.  The order is from rare to common, so for most documents
+these are n-grams that no other document has, and they need no comparison at all.
+
+*Block products.*  Documents that have one of their first n-grams in common, directly or
+over others, form a group.  Overlap counts within a group accumulate over slices of its
+n-gram columns as products of small dense matrices, pairs below the size bound are
 discarded, and each task returns a spanning forest of the links that it found.
 Larger groups are cut, and each pair of cuts is a task.
 """
@@ -24,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +31,8 @@ from eventlens.llm.components import connected_components
 from eventlens.llm.shared import stored
 from eventlens.llm.words import mix, text_blocks, word_hashes
 
-SIZE, COPY, NEAR = 0, 1, 2
 TASK_DOCS, TASK_GRAMS = 1_000, 500_000
 _COLUMNS = 2_048
-_ROWS = 1 << 19  # hashes gathered in a Python worker before they are passed on
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -62,56 +60,6 @@ def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     return sets
 
 
-class BlockPlan:
-    """How many column blocks sets of each size need at a similarity of ``percent``."""
-
-    def __init__(self, percent: int) -> None:
-        self.percent = percent
-        self.bounds = [1]
-
-    def levels(self, size: int) -> tuple[tuple[int, int, int], tuple[int, int, int]]:
-        """(level, blocks, spare) twice: with smaller or equal sets, and with larger ones.
-
-        Sizes fall into intervals such that linked sets lie in the same or in
-        neighboring ones; level ``i`` compares the sets of intervals ``i - 1`` and ``i``.
-        """
-        while self.bounds[-1] <= size or len(self.bounds) < 3:
-            self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
-        own = int(np.searchsorted(self.bounds, size, side="right"))
-        while len(self.bounds) < own + 2:
-            self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
-        return self._level(own), self._level(own + 1)
-
-    def _level(self, level: int) -> tuple[int, int, int]:
-        largest = self.bounds[level] - 1
-        least = self.bounds[max(0, level - 2)]
-        differing = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        # Some blocks stay empty, and two empty blocks say nothing: allow for them.
-        spare = 0 if differing == 0 else int(2 * differing * np.exp(-least / (differing + 1))) + 1
-        return level, differing + 1 + spare, spare
-
-
-def block_hashes(grams: np.ndarray, plan: BlockPlan) -> np.ndarray:
-    """Hashes of the column blocks of one set, over both of its levels."""
-    found = []
-    for level, blocks, spare in plan.levels(len(grams)):
-        turn = 0
-        while True:
-            # Another deal of the columns, for the rare set that leaves too many blocks empty.
-            dealt = mix(grams + np.uint64(turn * 0x632BE59BD9B4E019 % (1 << 64))) if turn else grams
-            block = (dealt % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
-            block = block[order]
-            first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-            sums = np.add.reduceat(mix(dealt[order]), first)
-            where = np.uint64(level << 40 | turn << 32) + block[first].astype(np.uint64)
-            found.append(mix(sums + mix(where)))
-            if blocks - len(first) <= spare:
-                break
-            turn += 1
-    return np.concatenate(found)
-
-
 def _forest(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
     """One edge per document that links to a smaller one, enough to connect all that are."""
     label = np.arange(len(ids))
@@ -156,27 +104,42 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return _forest(ids, 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
 
 
-def _stars(rows: list[tuple[int, int, np.ndarray]]) -> pd.DataFrame:
-    """Hashes of some documents as (kind, key, doc, other), each hash once.
+def gram_sets(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
+    """(at, doc, whole, grams) per row with an id: row number, id, hash of the set, and the set."""
 
-    ``rows`` holds id, set size and hashes: id, whole set, blocks.  Of several documents with one
-    hash, the first id keeps it, and the others get a row with that id as ``other`` instead.
-    The row for a set size has the size as ``other``.
-    """
-    counts = np.array([len(keys) for _, _, keys in rows])
-    doc = np.repeat(np.array([doc for doc, _, _ in rows], dtype=np.int64), counts)
-    key = np.concatenate([keys for _, _, keys in rows]).view(np.int64)
-    place = np.arange(len(key)) - np.repeat(np.cumsum(counts) - counts, counts)
-    kind = np.minimum(place, NEAR).astype(np.int8)
-    order = np.lexsort((doc, key, kind))
-    doc, key, kind = doc[order], key[order], kind[order]
-    first = np.concatenate([[True], (key[1:] != key[:-1]) | (kind[1:] != kind[:-1])])
-    leader = doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
-    sizes = np.repeat(np.array([size for _, size, _ in rows]), counts)[order]
-    other = pd.array(np.where(kind == SIZE, sizes, leader), dtype="Int64")
-    other[first & (kind != SIZE)] = pd.NA
-    out = pd.DataFrame({"kind": kind, "key": key, "doc": doc, "other": other})
-    return out[first | (kind == SIZE) | (doc != leader)]
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, every = batch.column(0), batch.column(1).to_pylist()
+            for block in text_blocks(every):
+                sets = shingle_sets(every[block], n)
+                whole = np.array([np.sum(mix(s), dtype=np.uint64) for s in sets]).view(np.int64)
+                ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
+                grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(block.start, len(sets)), pa.array(whole), grams], ["doc", "whole", "grams"]
+                )
+
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    sets = texts.where("doc is not null").mapInArrow(hashed, "doc long, whole long, grams array<long>")
+    return stored(sets.withColumn("at", F.monotonically_increasing_id()), "gram-sets")
+
+
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(at, group) for the rows of ``sets`` that may link: links never leave a group."""
+    grams = sets.select("at", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    common = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "common-grams")
+    row = Window.partitionBy("at")
+    place = F.col("size") - F.count("*").over(row) + F.row_number().over(row.orderBy("n", "gram"))
+    first = stored(
+        grams.join(common, "gram")
+        .select("at", "gram", "size", place.alias("place"))
+        .where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+        .select("at", "gram"),
+        "first-grams",
+    )
+    leaders = first.groupBy("gram").agg(F.min("at").alias("b"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(first.join(leaders, "gram").select(F.col("at").alias("a"), "b"))
+    return groups.select(F.col("node").alias("at"), F.col("component").alias("group"))
 
 
 def ngram_components(
@@ -190,49 +153,19 @@ def ngram_components(
     without an id are left out; rows that share an id are joined to one component,
     and the id keeps the largest set size.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where(
-        "doc is not null"
-    )
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        plan = BlockPlan(percent)
-        for batch in batches:
-            ids, every = batch["doc"].to_numpy(), batch["text"].tolist()
-            rows, waiting = [], 0
-            for block in text_blocks(every):
-                for doc, grams in zip(ids[block], shingle_sets(every[block], n)):
-                    keys = [np.array([doc], dtype=np.int64).view(np.uint64)]
-                    if len(grams):
-                        keys += [np.array([np.sum(mix(grams), dtype=np.uint64)]), block_hashes(grams, plan)]
-                    rows.append((doc, len(grams), np.concatenate(keys)))
-                    waiting += len(rows[-1][2])
-                if waiting >= _ROWS:
-                    yield _stars(rows)
-                    rows, waiting = [], 0
-            if rows:
-                yield _stars(rows)
-
-    # Of a hash that many texts of a batch share only one row is left, so no group here is large.
-    least = F.min("doc").over(Window.partitionBy("kind", "key"))
-    found = stored(
-        texts.mapInPandas(hashed, "kind byte, key long, doc long, other long")
-        .select("kind", "doc", F.when(F.col("other").isNull(), least).otherwise(F.col("other")).alias("other"))
-        .where((F.col("kind") == SIZE) | (F.col("doc") != F.col("other"))),
-        "block-hashes",
-    )
-    pairs = lambda kind: found.where(F.col("kind") == kind).select(F.col("doc").alias("a"), F.col("other").alias("b"))
-    # One document stands for all with the same set; the rest need no comparison.
-    same = pairs(COPY).groupBy("a").agg(F.min("b").alias("b"))
-    groups = connected_components(pairs(NEAR))
-    per_doc = found.where(F.col("kind") == SIZE).groupBy("doc").agg(F.max("other").alias("n_shingles"))
+    sets = gram_sets(docs, n, id_col, text_col)
+    rows = sets.select("at", "doc", "whole", F.size("grams").alias("size"))
+    # One row stands for all with the same set; the rest need no comparison.
+    heads = rows.where("size > 0").groupBy("whole").agg(F.min(F.struct("doc", "at")).alias("head"))
+    same = rows.where("size > 0").join(heads, "whole").select(F.col("doc").alias("a"), F.col("head.doc").alias("b"))
     alone = (
-        groups.join(same.select(F.col("a").alias("node")), "node", "left_anti")
-        .select(F.col("node").alias("doc"), F.col("component").alias("group"))
-        .join(per_doc, "doc")
+        candidate_groups(sets, percent)
+        .join(heads.select("head.at"), "at")
+        .join(rows.select("at", "size"), "at")
     )
     sizes = stored(
         alone.groupBy("group")
-        .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("grams"))
+        .agg(F.count("*").alias("members"), F.sum("size").alias("grams"))
         .where("members > 1")
         .select("group", "grams", F.ceil(F.greatest(F.col("members") / TASK_DOCS, F.col("grams") / TASK_GRAMS)).cast("int").alias("cuts")),
         "groups",
@@ -240,35 +173,29 @@ def ngram_components(
     tasks = 1 + (sizes.agg(F.sum("grams")).first()[0] or 0) // TASK_GRAMS
     members = (
         alone.join(sizes.drop("grams"), "group")
-        .withColumn("cut", F.pmod(F.xxhash64("doc"), F.col("cuts")).cast("int"))
+        .withColumn("cut", F.pmod(F.xxhash64("at"), F.col("cuts")).cast("int"))
         # Small groups share a task; a large one has a task for each pair of its cuts.
         .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(F.col("group")))
-        .select("doc", "group", "cuts", "cut", "task")
+        .select("at", "group", "cuts", "cut", "task")
     )
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            every = batch.pop("text").tolist()
-            for block in text_blocks(every):
-                yield batch.iloc[block].assign(grams=[s.tobytes() for s in shingle_sets(every[block], n)])
-
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         edges = []
         for _, group in rows.groupby("group"):
-            grams = [np.frombuffer(g, dtype=np.uint64) for g in group["grams"]]
-            edges += links_within(group["doc"].to_numpy(), grams, percent)
+            edges += links_within(group["doc"].to_numpy(), group["grams"].tolist(), percent)
         return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     links = (
-        texts.join(members, "doc")
-        .mapInPandas(sets, "doc long, group long, cuts int, cut int, task long, grams binary")
+        sets.select("at", "doc", "grams")
+        .join(members, "at")
         .select("*", other.alias("other"))
         .where("cuts = 1 or cut <> other")
         .groupBy("cuts", "task", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"))
         .applyInPandas(compared, "a long, b long")
     )
     components = connected_components(links.union(same))
+    per_doc = rows.groupBy("doc").agg(F.max("size").cast("long").alias("n_shingles"))
     return per_doc.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id")
     )

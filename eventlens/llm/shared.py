@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TEXTS_AT_ONCE = 1_000
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_AT_ONCE),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,27 +38,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """While the block runs, Python workers get at most ``TEXTS_AT_ONCE`` rows at a time.
+def careful_writes(spark: SparkSession) -> Iterator[None]:
+    """Settings for the time in which a scratch table is written.
 
-    Texts can be long, and a batch is held several times over: in the JVM, in Arrow and in Python.
+    Python workers get at most ``TEXTS_AT_ONCE`` rows at a time: texts can be long, and a batch
+    is held several times over, in the JVM, in Arrow and in Python.  Shuffle files go as soon as
+    the table is complete.
     """
-    before = spark.conf.get(_BATCH_ROWS, None)
-    spark.conf.set(_BATCH_ROWS, str(TEXTS_AT_ONCE))
+    before = {name: spark.conf.get(name, None) for name in _SETTINGS}
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_BATCH_ROWS)
-        else:
-            spark.conf.set(_BATCH_ROWS, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as a scratch table and read back: computed once, in small batches, lineage cut."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    with small_batches(spark):
+    with careful_writes(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
