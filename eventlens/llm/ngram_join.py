@@ -20,12 +20,14 @@ Larger groups are cut, and each pair of cuts is a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.shared import stored
@@ -33,6 +35,7 @@ from eventlens.llm.words import mix, text_blocks, word_hashes
 
 TASK_DOCS, TASK_GRAMS = 1_000, 500_000
 _COLUMNS = 2_048
+COLUMN_BLOCKS = 3  # n-grams of the corpus are counted in so many turns, which bounds the shuffled data
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -104,42 +107,56 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return _forest(ids, 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
 
 
-def gram_sets(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """(at, doc, whole, grams) per row with an id: row number, id, hash of the set, and the set."""
+def gram_sets(texts: DataFrame, n: int, block: int | None = None) -> DataFrame:
+    """``texts`` with ``text`` replaced by ``whole``, ``size`` and ``grams``: hash and size of the set, and the set.
+
+    If a column block is named, ``grams`` holds only what lies in it.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, every = batch.column(0), batch.column(1).to_pylist()
-            for block in text_blocks(every):
-                sets = shingle_sets(every[block], n)
+            every = batch.column("text").to_pylist()
+            others = batch.drop_columns(["text"])
+            for part in text_blocks(every):
+                sets = shingle_sets(every[part], n)
                 whole = np.array([np.sum(mix(s), dtype=np.uint64) for s in sets]).view(np.int64)
+                size = np.array([len(s) for s in sets], dtype=np.int32)
+                if block is not None:
+                    sets = [s[s % np.uint64(COLUMN_BLOCKS) == block] for s in sets]
                 ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
                 grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+                rest = others.slice(part.start, len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(block.start, len(sets)), pa.array(whole), grams], ["doc", "whole", "grams"]
+                    [*rest.columns, pa.array(whole), pa.array(size), grams], [*rest.schema.names, "whole", "size", "grams"]
                 )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    sets = texts.where("doc is not null").mapInArrow(hashed, "doc long, whole long, grams array<long>")
-    return stored(sets.withColumn("at", F.monotonically_increasing_id()), "gram-sets")
-
-
-def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(at, group) for the rows of ``sets`` that may link: links never leave a group."""
-    grams = sets.select("at", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    common = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "common-grams")
-    row = Window.partitionBy("at")
-    place = F.col("size") - F.count("*").over(row) + F.row_number().over(row.orderBy("n", "gram"))
+    schema = texts.drop("text").schema.add("whole", "long").add("size", "integer").add("grams", T.ArrayType(T.LongType()))
+    return texts.mapInArrow(hashed, schema)
+
+
+def candidate_groups(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(doc, group) for the documents that may link: links never leave a group."""
+    common = []
+    for block in range(COLUMN_BLOCKS):
+        # Rows that share an id have sets of their own, told apart by size and a part of the hash.
+        part = F.pmod("whole", F.lit(1 << 15)).cast("short").alias("part")
+        grams = gram_sets(texts, n, block).select("doc", "size", part, F.explode("grams").alias("gram"))
+        counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+        common.append(stored(grams.join(counts, "gram"), "common-grams"))
+    row = Window.partitionBy("doc", "size", "part")
+    # All n-grams that no other document has come first.
+    place = F.col("size") - F.max("rank").over(row) + F.col("rank")
     first = stored(
-        grams.join(common, "gram")
-        .select("at", "gram", "size", place.alias("place"))
+        reduce(DataFrame.union, common)
+        .withColumn("rank", F.dense_rank().over(row.orderBy("n", "gram")))
+        .select("doc", "gram", "size", place.alias("place"))
         .where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
-        .select("at", "gram"),
+        .select("doc", "gram"),
         "first-grams",
     )
-    leaders = first.groupBy("gram").agg(F.min("at").alias("b"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(first.join(leaders, "gram").select(F.col("at").alias("a"), "b"))
-    return groups.select(F.col("node").alias("at"), F.col("component").alias("group"))
+    leaders = first.groupBy("gram").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(first.join(leaders, "gram").select(F.col("doc").alias("a"), "b"))
+    return groups.select(F.col("node").alias("doc"), F.col("component").alias("group"))
 
 
 def ngram_components(
@@ -153,19 +170,18 @@ def ngram_components(
     without an id are left out; rows that share an id are joined to one component,
     and the id keeps the largest set size.
     """
-    sets = gram_sets(docs, n, id_col, text_col)
-    rows = sets.select("at", "doc", "whole", F.size("grams").alias("size"))
-    # One row stands for all with the same set; the rest need no comparison.
-    heads = rows.where("size > 0").groupBy("whole").agg(F.min(F.struct("doc", "at")).alias("head"))
-    same = rows.where("size > 0").join(heads, "whole").select(F.col("doc").alias("a"), F.col("head.doc").alias("b"))
-    alone = (
-        candidate_groups(sets, percent)
-        .join(heads.select("head.at"), "at")
-        .join(rows.select("at", "size"), "at")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where(
+        "doc is not null"
     )
+    rows = stored(gram_sets(texts, n).select("doc", "whole", "size"), "set-sizes")
+    per_doc = rows.groupBy("doc").agg(F.max("size").cast("long").alias("n_shingles"))
+    # One document stands for all with the same set; the rest need no comparison.
+    heads = rows.where("size > 0").groupBy("whole").agg(F.min("doc").alias("head"))
+    same = rows.where("size > 0").join(heads, "whole").select(F.col("doc").alias("a"), F.col("head").alias("b"))
+    alone = candidate_groups(texts, n, percent).join(heads.select(F.col("head").alias("doc")).distinct(), "doc").join(per_doc, "doc")
     sizes = stored(
         alone.groupBy("group")
-        .agg(F.count("*").alias("members"), F.sum("size").alias("grams"))
+        .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("grams"))
         .where("members > 1")
         .select("group", "grams", F.ceil(F.greatest(F.col("members") / TASK_DOCS, F.col("grams") / TASK_GRAMS)).cast("int").alias("cuts")),
         "groups",
@@ -173,10 +189,10 @@ def ngram_components(
     tasks = 1 + (sizes.agg(F.sum("grams")).first()[0] or 0) // TASK_GRAMS
     members = (
         alone.join(sizes.drop("grams"), "group")
-        .withColumn("cut", F.pmod(F.xxhash64("at"), F.col("cuts")).cast("int"))
+        .withColumn("cut", F.pmod(F.xxhash64("doc"), F.col("cuts")).cast("int"))
         # Small groups share a task; a large one has a task for each pair of its cuts.
         .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(F.col("group")))
-        .select("at", "group", "cuts", "cut", "task")
+        .select("doc", "group", "cuts", "cut", "task")
     )
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
@@ -187,15 +203,13 @@ def ngram_components(
 
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     links = (
-        sets.select("at", "doc", "grams")
-        .join(members, "at")
+        gram_sets(texts.join(members, "doc"), n)
         .select("*", other.alias("other"))
         .where("cuts = 1 or cut <> other")
         .groupBy("cuts", "task", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"))
         .applyInPandas(compared, "a long, b long")
     )
     components = connected_components(links.union(same))
-    per_doc = rows.groupBy("doc").agg(F.max("size").cast("long").alias("n_shingles"))
     return per_doc.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id")
     )
