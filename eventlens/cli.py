@@ -73,6 +73,9 @@ BATCH_JOBS = {
     "late_arrivals": ("quality", "late_arrivals"),
     "rejected_records": ("landing", "rejected_records"),
     "user_sessions": ("shoppers", "user_sessions"),
+    "next_items": ("shoppers", "next_items"),
+    "install_attribution": ("marketing", "install_attribution"),
+    "account_takeovers": ("logins", "account_takeovers"),
     "purchase_funnel": ("shoppers", "purchase_funnel"),
     "user_retention": ("shoppers", "user_retention"),
 }

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import day_of_seconds, is_exactly
+from eventlens.functions.columns import day_of_seconds, floor_div, is_exactly
 from eventlens.operators import logins
 from eventlens.operators.ingest import ingest_logins as _ingest
+from eventlens.operators.scan import with_previous, with_running
 from eventlens.sources.tables import read_feed
 
 
@@ -68,3 +69,23 @@ def login_attack_sources(spark: SparkSession, base: str) -> DataFrame:
         )
         .where(F.col("fails") > 0)
     )
+
+
+def account_takeovers(spark: SparkSession, base: str) -> DataFrame:
+    """Successful logins from an address that is new to the account, after failure alerts.
+
+    ``alerts`` counts the event-time alerts since the account's success before.
+    """
+    rows = _known(login_events(spark, base))
+    alerts = logins.login_fail_pattern(rows).select(F.col("last_seq").alias("seq"), F.lit(1).alias("alert"))
+    day = floor_div("epoch_s", 86400)
+    marked = rows.join(alerts, "seq", "left").withColumn("at", F.struct("epoch_s", "seq"))
+    counted = with_running(marked, ["user_id"], "at", day, {"so_far": ("sum", F.col("alert"))}, inclusive=False)
+    successes = counted.where(is_exactly("event_type", "success"))
+    since = F.col("so_far") - F.coalesce("before.so_far", F.lit(0))
+    suspected = with_previous(successes, ["user_id"], ["epoch_s", "seq"], day, ["so_far"], out="before").select(
+        "user_id", "seq", "epoch_s", "ip", since.cast("long").alias("alerts")
+    )
+    known = rows.where(is_exactly("event_type", "success") & F.col("ip").isNotNull())
+    first_uses = known.groupBy("user_id", "ip").agg(F.min(F.struct("epoch_s", "seq")).alias("first")).select("first.seq")
+    return suspected.where("alerts > 0").join(first_uses, "seq", "left_semi").select("user_id", "seq", "epoch_s", "ip", "alerts")

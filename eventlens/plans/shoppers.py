@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_div, is_exactly
+from eventlens.operators.scan import with_previous
 from eventlens.plans.behavior import behavior
 
 IDLE = 1800
@@ -81,3 +82,24 @@ def user_retention(spark: SparkSession, base: str) -> DataFrame:
     return counts.join(firsts, "first_day").select(
         "first_day", "day", "users", (F.col("users") / F.col("all_users")).alias("share")
     )
+
+
+def next_items(spark: SparkSession, base: str, idle: int = IDLE, length: int = 3) -> DataFrame:
+    """Per item, the ``length`` items that most users view directly after it, within ``idle`` seconds.
+
+    A user's views are scanned in daily chunks, so a busy account is spread over tasks.
+    """
+    views = (
+        behavior(spark, base)
+        .where(is_exactly("behavior", "pv") & F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull())
+        .select("seq", "user_id", "item_id", "epoch_s")
+        .distinct()
+    )
+    steps = with_previous(
+        views, ["user_id"], ["epoch_s", "seq"], floor_div("epoch_s", 86400), ["item_id", "epoch_s"], out="before"
+    ).where((F.col("before.item_id") != F.col("item_id")) & (F.col("epoch_s") - F.col("before.epoch_s") < idle))
+    pairs = steps.groupBy(F.col("before.item_id").alias("item_id"), F.col("item_id").alias("next_item_id")).agg(
+        F.count_distinct("user_id").alias("users")
+    )
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("users"), "next_item_id"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= length).select("item_id", "rank", "next_item_id", "users")
