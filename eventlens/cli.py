@@ -21,6 +21,7 @@ from eventlens.operators.text_feeds import TEXT_FEEDS
 from eventlens.plans.landing import FEEDS, land_feeds, land_text_feeds, start_landing
 from eventlens.sources.tables import read_feed_stream, read_lines
 from eventlens.streaming import jobs, sinks
+from eventlens.streaming.alerts import alert_streams, start_alert_feed
 from eventlens.streaming.rollups import start_visitor_rollup
 
 BATCH_JOBS = {
@@ -76,6 +77,7 @@ BATCH_JOBS = {
     "next_items": ("shoppers", "next_items"),
     "install_attribution": ("marketing", "install_attribution"),
     "account_takeovers": ("logins", "account_takeovers"),
+    "alert_feed": ("alerts", "alert_feed"),
     "purchase_funnel": ("shoppers", "purchase_funnel"),
     "user_retention": ("shoppers", "user_retention"),
 }
@@ -171,6 +173,10 @@ def run_stream(job: str, args) -> list:
             stream = jobs.tx_reconcile_stream(o, r) if job == "tx_reconcile" else jobs.tx_single_slot_stream(o, r)
             paths = {s: os.path.join(out, s) for s in ("matched", "unmatchedPays", "unmatchedReceipts")}
             started.append(sinks.route_outputs(stream, "status", paths, os.path.join(ck, job), trigger=trig))
+    elif job == "alert_feed":
+        feeds = [_feed(spark, args, name) for name in ("login_events", "ad_clicks", "order_events", "receipts")]
+        streams = alert_streams(*feeds, login_wait=args.login_wait, order_wait=args.order_wait)
+        started += start_alert_feed(streams, os.path.join(out, "alerts"), ck, trig)
     elif job == "behavior_publish":
         from eventlens.operators.ingest import behavior_line
 
@@ -215,7 +221,7 @@ STREAM_JOBS = [
     "behavior_dedup", "behavior_publish", "marketing_channel", "marketing_total", "ad_geo",
     "ad_cap_wall_clock", "login_fail", "login_fail_cep", "order_timeout", "order_status",
     "tx_match", "tx_reconcile", "tx_single_slot", "login_bursts", "order_deadlines", "visitor_rollup", "user_sessions",
-    "land_text",
+    "land_text", "alert_feed",
 ]
 
 
@@ -231,6 +237,10 @@ def main(argv=None) -> None:
     p.add_argument("--on-error", default="quarantine", choices=["quarantine", "fail"],
                    help="with 'land' and 'land_text': set bad records aside, or stop at the first")
     p.add_argument("--idle", type=int, default=1800, help="with 'user_sessions': idle seconds that end a visit")
+    p.add_argument("--login-wait", default=jobs.LATE_ATTEMPTS,
+                   help="with 'alert_feed': how long to wait for late logins before a burst is decided")
+    p.add_argument("--order-wait", default=jobs.LATE_PAYMENTS,
+                   help="with 'alert_feed': how long to wait for late orders and receipts")
     p.add_argument("--kafka", help="bootstrap servers of the behavior topic")
     p.add_argument("--topic", default="user_behavior")
     args = p.parse_args(argv)

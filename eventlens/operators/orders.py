@@ -91,8 +91,8 @@ def order_pay_pattern(df: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
     )
 
 
-def order_deadline_check(df: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
-    """At the deadline of orders whose create arrived before any pay: paid
+def order_deadlines(df: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
+    """At the deadline (``deadline_s``) of orders whose create arrived before any pay: paid
     (pay at most ``timeout`` after the create) or timed out."""
     s = order_sides(df).where(
         F.col("c").isNotNull()
@@ -102,9 +102,14 @@ def order_deadline_check(df: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
     return s.select(
         "order_id",
         F.when(paid, "order payed successfully").otherwise("order timeout").alias("msg"),
+        (F.col("c.t") + F.lit(timeout)).alias("deadline_s"),
     )
 
 
+def order_deadline_check(df: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
+    return order_deadlines(df, timeout).drop("deadline_s")
+
+
 def order_pay_delay(df: DataFrame, timeout: int = TIMEOUT) -> DataFrame:
     """Seconds from the earliest create to the earliest pay, per order with both."""
     s = order_sides(df).where(F.col("c").isNotNull() & F.col("p").isNotNull())
