@@ -155,6 +155,9 @@ def run_stream(job: str, args) -> list:
                                           *at("alerts"), trig))
     elif job == "login_bursts":
         started.append(sinks.write_append(jobs.login_bursts_stream(_feed(spark, args, "login_events")), *at("alerts"), trig))
+    elif job == "account_takeovers":
+        takeovers = jobs.account_takeovers_stream(_feed(spark, args, "login_events"), delay=args.login_wait)
+        started.append(sinks.write_append(takeovers, *at("takeovers"), trig))
     elif job == "order_deadlines":
         started.append(sinks.write_append(jobs.order_deadlines_stream(_feed(spark, args, "order_events")),
                                           *at("decisions"), trig))
@@ -221,7 +224,7 @@ STREAM_JOBS = [
     "behavior_dedup", "behavior_publish", "marketing_channel", "marketing_total", "ad_geo",
     "ad_cap_wall_clock", "login_fail", "login_fail_cep", "order_timeout", "order_status",
     "tx_match", "tx_reconcile", "tx_single_slot", "login_bursts", "order_deadlines", "visitor_rollup", "user_sessions",
-    "land_text", "alert_feed",
+    "land_text", "alert_feed", "account_takeovers",
 ]
 
 
@@ -238,7 +241,7 @@ def main(argv=None) -> None:
                    help="with 'land' and 'land_text': set bad records aside, or stop at the first")
     p.add_argument("--idle", type=int, default=1800, help="with 'user_sessions': idle seconds that end a visit")
     p.add_argument("--login-wait", default=jobs.LATE_ATTEMPTS,
-                   help="with 'alert_feed': how long to wait for late logins before a burst is decided")
+                   help="with 'alert_feed' and 'account_takeovers': how long to wait for late logins")
     p.add_argument("--order-wait", default=jobs.LATE_PAYMENTS,
                    help="with 'alert_feed': how long to wait for late orders and receipts")
     p.add_argument("--kafka", help="bootstrap servers of the behavior topic")

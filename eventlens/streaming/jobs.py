@@ -32,6 +32,7 @@ from eventlens.streaming.stateful import (
     ORDER_OUTPUT,
     PATTERN_OUTPUT,
     SLOT_OUTPUT,
+    TAKEOVER_OUTPUT,
     ClickCapProcessor,
     LoginBurstProcessor,
     LoginPairProcessor,
@@ -41,6 +42,7 @@ from eventlens.streaming.stateful import (
     OrderPatternProcessor,
     OrderStatusProcessor,
     SingleSlotReconcileProcessor,
+    TakeoverProcessor,
 )
 from eventlens.streaming.window_table import WindowTable
 
@@ -208,10 +210,10 @@ def click_warnings(capped: DataFrame, max_count: int = 100) -> DataFrame:
 
 # ---------------------------------------------------------------- logins
 
-def _attempts(raw: DataFrame) -> DataFrame:
+def _attempts(raw: DataFrame, *more: Column | str) -> DataFrame:
     return raw.where(F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull()).select(
         "seq", "user_id", "epoch_s", is_exactly("event_type", "fail").alias("is_fail"),
-        _seconds().alias("ts"),
+        _seconds().alias("ts"), *more,
     )
 
 
@@ -240,6 +242,14 @@ def login_bursts_stream(raw: DataFrame, within: int = 2, delay: str = LATE_ATTEM
     )
 
 
+def account_takeovers_stream(raw: DataFrame, within: int = 2, delay: str = LATE_ATTEMPTS) -> DataFrame:
+    """Suspected takeovers, each reported once ``delay`` after the login."""
+    attempts = _attempts(raw, is_exactly("event_type", "success").alias("is_success"), "ip")
+    return attempts.withWatermark("ts", delay).groupBy("user_id").transformWithStateInPandas(
+        TakeoverProcessor(within), TAKEOVER_OUTPUT, "append", "EventTime"
+    )
+
+
 # ---------------------------------------------------------------- orders
 
 def _order_rows(raw: DataFrame, delay: str) -> DataFrame:

@@ -271,6 +271,88 @@ class LoginBurstProcessor(StatefulProcessor):
         pass
 
 
+TAKEOVER_OUTPUT = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("seq", LongType()),
+        StructField("epoch_s", LongType()),
+        StructField("ip", StringType()),
+        StructField("alerts", LongType()),
+    ]
+)
+_LOGIN = StructType(
+    [
+        StructField("epoch_s", LongType()),
+        StructField("seq", LongType()),
+        StructField("is_fail", BooleanType()),
+        StructField("is_success", BooleanType()),
+        StructField("ip", StringType()),
+    ]
+)
+
+
+class TakeoverProcessor(StatefulProcessor):
+    """Successes from an address that is new to the account, after quick failures.
+
+    Attempts wait until no earlier one can arrive and are then scanned in order.  Two
+    neighbouring failures less than ``within`` seconds apart count as an alert, and a success
+    ends the count.  Addresses of successes are kept for good, one entry each.
+    """
+
+    def __init__(self, within: int = 2):
+        self.within = within
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", _LOGIN)
+        self.addresses = handle.getMapState(
+            "addresses", StructType([StructField("ip", StringType())]), StructType([StructField("first_s", LongType())])
+        )
+        # The time of the last attempt if it failed, else null, and the alerts since the last success.
+        self.scanned = handle.getValueState(
+            "scanned", StructType([StructField("fail_s", LongType()), StructField("alerts", LongType())])
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch(rows, ["epoch_s", "seq"])
+        self.waiting.appendList([
+            (int(r.epoch_s), int(r.seq), bool(r.is_fail), bool(r.is_success), None if pd.isna(r.ip) else r.ip)
+            for r in pdf.itertuples(index=False)
+        ])
+        # One timer is enough: it finds all attempts that are due and sets the next.
+        self.handle.registerTimer(int(pdf["epoch_s"].min()) * 1000)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now = timerValues.getCurrentWatermarkInMs() // 1000
+        waiting = [tuple(x) for x in self.waiting.get()] if self.waiting.exists() else []
+        ready = sorted((x for x in waiting if x[0] <= now), key=lambda x: x[:2])
+        if not ready:
+            return
+        fail_s, alerts = self.scanned.get() if self.scanned.exists() else (None, 0)
+        found = []
+        for t, seq, is_fail, is_success, ip in ready:
+            if is_fail and fail_s is not None and t - fail_s < self.within:
+                alerts += 1
+            fail_s = t if is_fail else None
+            if is_success:
+                if ip is not None and not self.addresses.containsKey((ip,)):
+                    self.addresses.updateValue((ip,), (t,))
+                    if alerts:
+                        found.append((int(key[0]), seq, t, ip, alerts))
+                alerts = 0
+        self.scanned.update((fail_s, alerts))
+        self.waiting.clear()
+        later = [x for x in waiting if x[0] > now]
+        if later:
+            self.waiting.put(later)
+            self.handle.registerTimer(min(x[0] for x in later) * 1000)
+        yield from _frame(found, TAKEOVER_OUTPUT)
+
+    def close(self) -> None:
+        pass
+
+
 # ---------------------------------------------------------------- orders
 
 ORDER_OUTPUT = StructType(

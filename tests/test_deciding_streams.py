@@ -31,6 +31,29 @@ def test_bursts(spark, sf_small, work):
     same(spark.read.parquet(f"{work}/out"), logins.login_fail_bursts(spark, sf_small))
 
 
+def test_takeovers(spark, sf_small, work):
+    start = lambda raw: sinks.write_append(jobs.account_takeovers_stream(raw), f"{work}/out", f"{work}/ckpt")
+    resumed(spark, sf_small, "login_events", work, start, slices=2)
+    same(spark.read.parquet(f"{work}/out"), logins.account_takeovers(spark, sf_small))
+
+
+def test_takeover_needs_alerts_and_a_new_address(spark, work):
+    sinks.use_rocksdb_state(spark)
+    # Made-up attempts: (seconds, event, address), dealt to two runs.
+    attempts = [
+        (10, "success", "a"), (20, "fail", "b"), (21, "fail", "b"), (22, "success", "a"),  # a known address
+        (30, "success", "c"),  # no alert since the success before
+        (40, "fail", "d"), (41, "fail", "d"), (42, "fail", "d"), (50, "success", None), (51, "success", "e"),  # ended by a null address
+        (60, "fail", "f"), (61, None, "f"), (61, "fail", "f"), (62, "fail", "f"), (70, "success", "f"),
+    ]
+    rows = [(i, 1, ip, event, t) for i, (t, event, ip) in enumerate(attempts)]
+    for i, part in enumerate([rows[0::2], rows[1::2], [SENTINELS["login_events"]]]):
+        spark.createDataFrame(part, FEED_SCHEMAS["login_events"]).coalesce(1).write.parquet(f"{work}/in/slice-{i}")
+        raw = spark.readStream.schema(FEED_SCHEMAS["login_events"]).parquet(f"{work}/in/slice-*")
+        run(sinks.write_append(jobs.account_takeovers_stream(raw), f"{work}/out", f"{work}/ckpt"))
+    assert [tuple(r) for r in spark.read.parquet(f"{work}/out").collect()] == [(1, 14, 70, "f", 1)]
+
+
 def test_deadlines(spark, sf_small, work):
     start = lambda raw: sinks.write_append(jobs.order_deadlines_stream(raw), f"{work}/out", f"{work}/ckpt")
     resumed(spark, sf_small, "order_events", work, start)
