@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.plans import logins, orders
 from eventlens.sources.tables import FEED_SCHEMAS, read_feed
 from eventlens.streaming import jobs, sinks
+from tests.conftest import data_dir
 from tests.test_streams import FAR, SENTINELS, run, same, work
 
 __all__ = ["work"]
@@ -31,10 +32,13 @@ def test_bursts(spark, sf_small, work):
     same(spark.read.parquet(f"{work}/out"), logins.login_fail_bursts(spark, sf_small))
 
 
-def test_takeovers(spark, sf_small, work):
+def test_takeovers(spark, work):
+    base = data_dir("sf0.01")  # the smaller tables hold no takeover
     start = lambda raw: sinks.write_append(jobs.account_takeovers_stream(raw), f"{work}/out", f"{work}/ckpt")
-    resumed(spark, sf_small, "login_events", work, start, slices=2)
-    same(spark.read.parquet(f"{work}/out"), logins.account_takeovers(spark, sf_small))
+    resumed(spark, base, "login_events", work, start, slices=2)
+    got = spark.read.parquet(f"{work}/out")
+    assert got.count() > 0
+    same(got, logins.account_takeovers(spark, base))
 
 
 def test_takeover_needs_alerts_and_a_new_address(spark, work):
