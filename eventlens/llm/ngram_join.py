@@ -7,8 +7,10 @@ keep that product small.
 *Candidate columns.*  If two sets have a similarity of ``p`` percent or more, they share
 at least ``p`` percent of the n-grams of either.  With the n-grams of all documents in one
 order, each of the two sets then has one of the shared ones among its first
-``(100 - p)`` percent and one.  The order is from rare to common, so for most documents
-these are n-grams that no other document has, and they need no comparison at all.
+``(100 - p)`` percent and one.  Any order will do.  Here the block of n-grams with the
+smallest hashes comes first, sorted from rare to common, so that most documents begin with
+n-grams that no other document has and need no comparison at all.  Only the n-grams of that
+block are counted.  The others follow by hash; only sets with few n-grams in the block need them.
 
 *Block products.*  Documents that have one of their first n-grams in common, directly or
 over others, form a group.  Overlap counts within a group accumulate over slices of its
@@ -19,8 +21,7 @@ Larger groups are cut, and each pair of cuts is a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ from eventlens.llm.words import mix, text_blocks, word_hashes
 
 TASK_DOCS, TASK_GRAMS = 1_000, 500_000
 _COLUMNS = 2_048
-COLUMN_BLOCKS = 3  # n-grams of the corpus are counted in so many turns, which bounds the shuffled data
+SPARE = 2.5  # how many times as many n-grams are counted as a set must compare
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -107,10 +108,10 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return _forest(ids, 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
 
 
-def gram_sets(texts: DataFrame, n: int, block: int | None = None) -> DataFrame:
-    """``texts`` with ``text`` replaced by ``whole``, ``size`` and ``grams``: hash and size of the set, and the set.
+def gram_sets(texts: DataFrame, n: int, chosen: Callable[[np.ndarray], np.ndarray] = lambda grams: grams) -> DataFrame:
+    """``texts`` with ``text`` replaced by ``whole``, ``size`` and ``grams``.
 
-    If a column block is named, ``grams`` holds only what lies in it.
+    These are a hash of the whole set, its size, and what ``chosen`` takes of its sorted n-grams.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +122,7 @@ def gram_sets(texts: DataFrame, n: int, block: int | None = None) -> DataFrame:
                 sets = shingle_sets(every[part], n)
                 whole = np.array([np.sum(mix(s), dtype=np.uint64) for s in sets]).view(np.int64)
                 size = np.array([len(s) for s in sets], dtype=np.int32)
-                if block is not None:
-                    sets = [s[s % np.uint64(COLUMN_BLOCKS) == block] for s in sets]
+                sets = [chosen(s) for s in sets]
                 ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
                 grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
                 rest = others.slice(part.start, len(sets))
@@ -135,28 +135,29 @@ def gram_sets(texts: DataFrame, n: int, block: int | None = None) -> DataFrame:
 
 
 def candidate_groups(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc, group) for the documents that may link: links never leave a group."""
-    common = []
-    for block in range(COLUMN_BLOCKS):
-        # Rows that share an id have sets of their own, told apart by size and a part of the hash.
-        part = F.pmod("whole", F.lit(1 << 15)).cast("short").alias("part")
-        grams = gram_sets(texts, n, block).select("doc", "size", part, F.explode("grams").alias("gram"))
-        counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-        common.append(stored(grams.join(counts, "gram"), "common-grams"))
-    row = Window.partitionBy("doc", "size", "part")
-    # All n-grams that no other document has come first.
-    place = F.col("size") - F.max("rank").over(row) + F.col("rank")
+    """(whole, group) for the sets that may link: links never leave a group."""
+    counted = np.uint64(min(1, SPARE * (100 - percent) / 100) * (2**64 - 2**11))
+
+    def leading(grams: np.ndarray) -> np.ndarray:
+        return grams[: max(np.searchsorted(grams, counted), len(grams) * (100 - percent) // 100 + 1)]
+
+    sets = gram_sets(texts.select("text"), n, leading)
+    grams = sets.select("whole", "size", F.size("grams").alias("taken"), F.explode("grams").alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    row = Window.partitionBy("whole")
+    # All n-grams that no other set has come first.
+    place = F.col("taken") - F.max("rank").over(row) + F.col("rank")
     first = stored(
-        reduce(DataFrame.union, common)
+        grams.join(counts, "gram")
         .withColumn("rank", F.dense_rank().over(row.orderBy("n", "gram")))
-        .select("doc", "gram", "size", place.alias("place"))
+        .select("whole", "gram", "size", place.alias("place"))
         .where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
-        .select("doc", "gram"),
+        .select("whole", "gram"),
         "first-grams",
     )
-    leaders = first.groupBy("gram").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(first.join(leaders, "gram").select(F.col("doc").alias("a"), "b"))
-    return groups.select(F.col("node").alias("doc"), F.col("component").alias("group"))
+    leaders = first.groupBy("gram").agg(F.min("whole").alias("b"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(first.join(leaders, "gram").select(F.col("whole").alias("a"), "b"))
+    return groups.select(F.col("node").alias("whole"), F.col("component").alias("group"))
 
 
 def ngram_components(
@@ -173,15 +174,16 @@ def ngram_components(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where(
         "doc is not null"
     )
-    rows = stored(gram_sets(texts, n).select("doc", "whole", "size"), "set-sizes")
+    rows = stored(gram_sets(texts, n, lambda grams: grams[:0]).select("doc", "whole", "size"), "set-sizes")
     per_doc = rows.groupBy("doc").agg(F.max("size").cast("long").alias("n_shingles"))
     # One document stands for all with the same set; the rest need no comparison.
-    heads = rows.where("size > 0").groupBy("whole").agg(F.min("doc").alias("head"))
-    same = rows.where("size > 0").join(heads, "whole").select(F.col("doc").alias("a"), F.col("head").alias("b"))
-    alone = candidate_groups(texts, n, percent).join(heads.select(F.col("head").alias("doc")).distinct(), "doc").join(per_doc, "doc")
+    heads = rows.where("size > 0").groupBy("whole").agg(F.min("doc").alias("doc"), F.first("size").alias("size"))
+    same = rows.where("size > 0").join(heads.select("whole", F.col("doc").alias("b")), "whole").select(F.col("doc").alias("a"), "b")
+    different = texts.join(heads.select("doc"), "doc", "left_semi")
+    alone = candidate_groups(different, n, percent).join(heads, "whole")
     sizes = stored(
         alone.groupBy("group")
-        .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("grams"))
+        .agg(F.count("*").alias("members"), F.sum("size").alias("grams"))
         .where("members > 1")
         .select("group", "grams", F.ceil(F.greatest(F.col("members") / TASK_DOCS, F.col("grams") / TASK_GRAMS)).cast("int").alias("cuts")),
         "groups",
@@ -193,6 +195,7 @@ def ngram_components(
         # Small groups share a task; a large one has a task for each pair of its cuts.
         .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(F.col("group")))
         .select("doc", "group", "cuts", "cut", "task")
+        .distinct()
     )
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
