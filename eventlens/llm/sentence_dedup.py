@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.shared import later_repeats
+from eventlens.llm.shared import later_repeats, stored
 from eventlens.llm.words import UNSPACED
 
 SPAN = 3
@@ -91,9 +91,11 @@ def remove_repeated_sentences(
         F.slice("parts", 1, F.greatest(F.size("parts") - span + 1, F.lit(0))),
         lambda x, i: F.xxhash64(x, *[F.get("parts", i + k) for k in range(1, span)]),
     )
+    # Cut and hashed once; below, only texts that lose something are cut again.
+    cut = stored(base.select("doc", "text", parts.alias("hashes")), "sentence-hashes")
     spans = (
-        base.where("doc is not null and text is not null")
-        .select("doc", parts.alias("parts"))
+        cut.where("doc is not null and hashes is not null")
+        .select("doc", F.col("hashes").alias("parts"))
         .select("doc", F.posexplode(runs).alias("first", "key"))
     )
     covered = (
@@ -112,13 +114,14 @@ def remove_repeated_sentences(
     left = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("removed"))
     kept = F.array_join(F.transform("left", lambda i: F.get("parts", i)), "")
     return (
-        base.join(covered, base["doc"] == covered["_doc"], "left")
-        .select("doc", "text", "removed", sentences(F.col("text")).alias("parts"))
+        cut.select("doc", "text", F.size("hashes").alias("n_sentences"))
+        .join(covered, F.col("doc") == F.col("_doc"), "left")
+        .select("*", sentences(F.when(F.col("removed").isNotNull(), F.col("text"))).alias("parts"))
         .select("*", F.when(F.col("removed").isNotNull(), left).alias("left"))
         .select(
             F.col("doc").alias(id_col),
             F.coalesce(kept, "text").alias("text"),
-            F.coalesce(F.size("parts"), F.lit(0)).alias("n_sentences"),
+            F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"),
             F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
         )
     )
