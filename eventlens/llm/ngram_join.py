@@ -142,16 +142,16 @@ def candidate_groups(texts: DataFrame, n: int, percent: int) -> DataFrame:
         return grams[: max(np.searchsorted(grams, counted), len(grams) * (100 - percent) // 100 + 1)]
 
     sets = gram_sets(texts.select("text"), n, leading)
-    grams = sets.select("whole", "size", F.size("grams").alias("taken"), F.explode("grams").alias("gram"))
+    beyond = F.size("grams") - F.floor(F.col("size") * (100 - percent) / 100).cast("int") - 1
+    grams = sets.select("whole", beyond.alias("beyond"), F.explode("grams").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     row = Window.partitionBy("whole")
-    # All n-grams that no other set has come first.
-    place = F.col("taken") - F.max("rank").over(row) + F.col("rank")
+    # N-grams that no other set has come first, so the ones not to compare are the last of those shared.
     first = stored(
         grams.join(counts, "gram")
         .withColumn("rank", F.dense_rank().over(row.orderBy("n", "gram")))
-        .select("whole", "gram", "size", place.alias("place"))
-        .where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+        .withColumn("shared", F.max("rank").over(row))
+        .where("rank <= shared - beyond")
         .select("whole", "gram"),
         "first-grams",
     )
@@ -177,7 +177,9 @@ def ngram_components(
     rows = stored(gram_sets(texts, n, lambda grams: grams[:0]).select("doc", "whole", "size"), "set-sizes")
     per_doc = rows.groupBy("doc").agg(F.max("size").cast("long").alias("n_shingles"))
     # One document stands for all with the same set; the rest need no comparison.
-    heads = rows.where("size > 0").groupBy("whole").agg(F.min("doc").alias("doc"), F.first("size").alias("size"))
+    heads = stored(
+        rows.where("size > 0").groupBy("whole").agg(F.min("doc").alias("doc"), F.first("size").alias("size")), "heads"
+    )
     same = rows.where("size > 0").join(heads.select("whole", F.col("doc").alias("b")), "whole").select(F.col("doc").alias("a"), "b")
     different = texts.join(heads.select("doc"), "doc", "left_semi")
     alone = candidate_groups(different, n, percent).join(heads, "whole")
