@@ -36,7 +36,7 @@ from eventlens.llm.words import mix, text_blocks, word_hashes
 
 TASK_DOCS, TASK_GRAMS = 1_000, 500_000
 _COLUMNS = 2_048
-SPARE = 2.5  # how many times as many n-grams are counted as a set must compare
+SPARE = 2  # how many times as many n-grams are counted as a set must compare
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
