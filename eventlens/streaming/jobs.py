@@ -40,7 +40,7 @@ from eventlens.streaming.stateful import (
     OrderDeadlineProcessor,
     OrderOutcomeProcessor,
     OrderPatternProcessor,
-    OrderStatusProcessor,
+    OrderStatuses,
     SingleSlotReconcileProcessor,
     TakeoverProcessor,
 )
@@ -262,9 +262,7 @@ def _order_rows(raw: DataFrame, delay: str) -> DataFrame:
 
 
 def order_status_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PAYMENTS) -> DataFrame:
-    return _order_rows(raw, delay).groupBy("order_id").transformWithStateInPandas(
-        OrderStatusProcessor(timeout), ORDER_OUTPUT, "append", "EventTime"
-    )
+    return OrderStatuses(timeout).results(_order_rows(raw, delay))
 
 
 def order_outcomes_stream(raw: DataFrame, timeout: int = 900, delay: str = LATE_PAYMENTS) -> DataFrame:

@@ -11,6 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
     StatefulProcessor,
@@ -18,6 +21,7 @@ from pyspark.sql.streaming.stateful_processor import (
     TimerValues,
 )
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     LongType,
     StringType,
@@ -363,17 +367,65 @@ ORDER_OUTPUT = StructType(
         StructField("epoch_s", LongType()),
     ]
 )
-_PENDING = StructType(
-    [
-        StructField("kind", StringType()),
-        StructField("epoch_s", LongType()),
-        StructField("seq", LongType()),
-        StructField("timer_ms", LongType()),
-    ]
-)
 
 
-class OrderStatusProcessor(StatefulProcessor):
+# A checkpoint holds state by bucket, so a job with another number cannot resume from it.
+BUCKETS = 256
+
+
+class SharedState:
+    """Keys that wait for a deadline, kept together for a bucket of keys.
+
+    Handing one key's rows and state to Python takes longer than hundreds of
+    transitions.  So what is known of a bucket's keys is one state value, with an
+    array per field of ``entry``, and its timeout is their earliest deadline.
+
+    A subclass names the fields of an entry (first the key, last the deadline
+    ``timer_ms``) and says how a row and a deadline change it.
+    """
+
+    entry: StructType
+    output: StructType
+    order: list[str]
+
+    def on_row(self, waiting: dict, row) -> tuple | None:
+        """Enter a row into ``waiting`` (entries by key, without the key); a result, if there is one."""
+        raise NotImplementedError
+
+    def on_deadline(self, waiting: dict, key, entry: tuple) -> tuple | None:
+        """Change or remove an entry whose deadline has passed; a result, if there is one."""
+        raise NotImplementedError
+
+    def results(self, rows: DataFrame) -> DataFrame:
+        """Results of a stream of rows with a watermark."""
+        key = self.entry.names[0]
+        arrays = StructType([StructField(f.name, ArrayType(f.dataType)) for f in self.entry.fields])
+        return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(BUCKETS))).groupBy("bucket").applyInPandasWithState(
+            self._advance, self.output, arrays, "append", "EventTimeTimeout"
+        )
+
+    def _advance(self, bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting = {}
+        if state.exists:
+            keys, *fields = state.get
+            waiting = dict(zip(keys, zip(*fields)))
+        found = []
+        if not state.hasTimedOut:
+            found += [self.on_row(waiting, row) for row in _batch(frames, self.order).itertuples(index=False)]
+        now = state.getCurrentWatermarkMs()
+        due = [(key, entry) for key, entry in waiting.items() if entry[-1] < now]
+        found += [self.on_deadline(waiting, key, entry) for key, entry in due]
+        if waiting:
+            state.update((list(waiting), *map(list, zip(*waiting.values()))))
+            state.setTimeoutTimestamp(max(now, min(entry[-1] for entry in waiting.values())))
+        elif state.exists:
+            state.remove()
+        if rows := [r for r in found if r]:
+            # As objects, since numbers beside nulls would become floats and large ids inexact.
+            yield pd.DataFrame(rows, columns=self.output.names, dtype=object)
+
+
+class OrderStatuses(SharedState):
     """Four-way order status driven by event-time timers.
 
     A create waits for its pay until ``create + timeout``; a pay that arrives
@@ -385,75 +437,50 @@ class OrderStatusProcessor(StatefulProcessor):
     for ``retention`` seconds of event time, so repeated lines are ignored.
     """
 
+    entry = StructType(
+        [
+            StructField("order_id", LongType()),
+            StructField("kind", StringType()),
+            StructField("epoch_s", LongType()),
+            StructField("timer_ms", LongType()),
+        ]
+    )
+    output = ORDER_OUTPUT
+    order = ["seq"]
+
     def __init__(self, timeout: int = 900, retention: int = 3600):
         self.timeout = timeout
         self.retention = retention
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getValueState("pending", _PENDING)
-
-    def _emit(self, order_id, msg, t):
-        tag = "payed" if msg == "payed successfully" else "timeout"
-        return (int(order_id), msg, tag, int(t))
-
-    def _settle(self, t: int, kind: str = "done"):
-        if self.pending.exists():
-            old = self.pending.get()
-            if old[3] is not None:
-                self.handle.deleteTimer(int(old[3]))
-        timer = (t + self.retention) * 1000
-        self.pending.update((kind, int(t), None, int(timer)))
-        self.handle.registerTimer(timer)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, ["seq"])
-        out = []
-        for r in pdf.itertuples(index=False):
-            state = self.pending.get() if self.pending.exists() else None
-            kind = state[0] if state else None
-            if kind == "done":
-                continue
-            t = int(r.epoch_s)
-            if r.event_type == "create":
-                if kind == "pay":
-                    out.append(self._emit(key[0], "payed successfully", t))
-                    self._settle(t)
-                elif kind is None:
-                    timer = (t + self.timeout) * 1000
-                    self.pending.update(("create", t, int(r.seq), timer))
-                    self.handle.registerTimer(timer)
-            elif r.event_type == "pay":
-                if kind == "expired":
-                    out.append(self._emit(key[0], "already payed but not found create", t))
-                    self._settle(t)
-                elif kind == "create":
-                    msg = "payed successfully" if t - state[1] < self.timeout else "payed but already timeout"
-                    out.append(self._emit(key[0], msg, t))
-                    self._settle(t)
-                elif kind is None:
-                    timer = t * 1000
-                    self.pending.update(("pay", t, int(r.seq), timer))
-                    self.handle.registerTimer(timer)
-        yield from _frame(out, ORDER_OUTPUT)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        state = self.pending.get() if self.pending.exists() else None
-        out = []
-        if state is None or state[3] != expiredTimerInfo.getExpiryTimeInMs():
-            return
-        if state[0] in ("done", "expired"):
-            self.pending.clear()
-        elif state[0] == "create":
-            out.append(self._emit(key[0], "order timeout", state[1] + self.timeout))
-            self._settle(state[1] + self.timeout, "expired")
-        else:
-            out.append(self._emit(key[0], "already payed but not found create", state[1]))
-            self._settle(state[1])
-        yield from _frame(out, ORDER_OUTPUT)
-
-    def close(self) -> None:
-        pass
+    def _settle(self, waiting: dict, order_id: int, msg: str, t: int, kind: str = "done") -> tuple:
+        waiting[order_id] = (kind, t, (t + self.retention) * 1000)
+        return order_id, msg, "payed" if msg == "payed successfully" else "timeout", t
+
+    def on_row(self, waiting: dict, row) -> tuple | None:
+        order_id, t = int(row.order_id), int(row.epoch_s)
+        kind, since, _ = waiting.get(order_id, (None, None, None))
+        if row.event_type == "create":
+            if kind == "pay":
+                return self._settle(waiting, order_id, "payed successfully", t)
+            if kind is None:
+                waiting[order_id] = ("create", t, (t + self.timeout) * 1000)
+        elif kind == "expired":
+            return self._settle(waiting, order_id, "already payed but not found create", t)
+        elif kind == "create":
+            msg = "payed successfully" if t - since < self.timeout else "payed but already timeout"
+            return self._settle(waiting, order_id, msg, t)
+        elif kind is None:
+            waiting[order_id] = ("pay", t, t * 1000)
+        return None
+
+    def on_deadline(self, waiting: dict, key: int, entry: tuple) -> tuple | None:
+        kind, t, _ = entry
+        if kind == "create":
+            return self._settle(waiting, key, "order timeout", t + self.timeout, "expired")
+        if kind == "pay":
+            return self._settle(waiting, key, "already payed but not found create", t)
+        del waiting[key]
+        return None
 
 
 _SIDES = StructType(
