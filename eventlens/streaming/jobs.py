@@ -31,7 +31,6 @@ from eventlens.streaming.stateful import (
     DEADLINE_OUTPUT,
     ORDER_OUTPUT,
     PATTERN_OUTPUT,
-    SLOT_OUTPUT,
     TAKEOVER_OUTPUT,
     ClickCapProcessor,
     LoginBurstProcessor,
@@ -41,7 +40,7 @@ from eventlens.streaming.stateful import (
     OrderOutcomeProcessor,
     OrderPatternProcessor,
     OrderStatuses,
-    SingleSlotReconcileProcessor,
+    SingleSlotReconciliation,
     TakeoverProcessor,
 )
 from eventlens.streaming.window_table import WindowTable
@@ -335,17 +334,15 @@ def tx_reconcile_stream(orders: DataFrame, receipts: DataFrame, tolerance: int =
 
 def tx_single_slot_stream(orders: DataFrame, receipts: DataFrame, flush: int = 5, delay: str = LATE_PAYMENTS) -> DataFrame:
     pays = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
-        F.lit("pay").alias("side"), "seq", "tx_id", "order_id",
+        F.lit("pay").alias("side"), "seq", "tx_id", F.col("order_id").cast("string").alias("order_id"),
         F.lit(None).cast("string").alias("pay_channel"), "epoch_s",
     )
     recs = receipts.select(
-        F.lit("receipt").alias("side"), "seq", "tx_id", F.lit(None).cast("bigint").alias("order_id"),
+        F.lit("receipt").alias("side"), "seq", "tx_id", F.lit(None).cast("string").alias("order_id"),
         "pay_channel", "epoch_s",
     )
     both = pays.unionByName(recs).withColumn("ts", _seconds()).withWatermark("ts", delay)
-    return both.groupBy("tx_id").transformWithStateInPandas(
-        SingleSlotReconcileProcessor(flush), SLOT_OUTPUT, "append", "EventTime"
-    )
+    return SingleSlotReconciliation(flush).results(both)
 
 
 # ---------------------------------------------------------------- wiring

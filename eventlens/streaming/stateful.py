@@ -691,69 +691,47 @@ SLOT_OUTPUT = StructType(
         StructField("status", StringType()),
     ]
 )
-_SLOT = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("epoch_s", LongType()),
-        StructField("order_id", LongType()),
-        StructField("pay_channel", StringType()),
-        StructField("timer_ms", LongType()),
-    ]
-)
 
 
-class SingleSlotReconcileProcessor(StatefulProcessor):
-    """One waiting payment and one waiting receipt per transaction id.
+class SingleSlotReconciliation(SharedState):
+    """One waiting payment or receipt per transaction id.
 
     A row meets whatever waits on the other side, whatever the times, and the
     pair is ``matched``.  Otherwise it waits, replacing an earlier waiting row
-    of its side (which is lost), and a timer ``flush`` seconds of event time
-    later reports it as ``unmatchedPays`` or ``unmatchedReceipts``.
+    of its side (which is lost), and ``flush`` seconds of event time later it is
+    reported as ``unmatchedPays`` or ``unmatchedReceipts``.
     """
 
+    entry = StructType(
+        [
+            StructField("tx_id", StringType()),
+            StructField("side", StringType()),
+            StructField("seq", LongType()),
+            StructField("epoch_s", LongType()),
+            StructField("order_id", StringType()),
+            StructField("pay_channel", StringType()),
+            StructField("timer_ms", LongType()),
+        ]
+    )
+    output = SLOT_OUTPUT
+    order = ["epoch_s", "side", "seq"]
+
     def __init__(self, flush: int = 5):
         self.flush = flush
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pay = handle.getValueState("pay", _SLOT)
-        self.receipt = handle.getValueState("receipt", _SLOT)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, ["epoch_s", "side", "seq"])
-        out = []
-        tx = key[0]
-        for r in pdf.itertuples(index=False):
-            mine, other = (self.pay, self.receipt) if r.side == "pay" else (self.receipt, self.pay)
-            if other.exists():
-                o = other.get()
-                self.handle.deleteTimer(int(o[4]))
-                other.clear()
-                if r.side == "pay":
-                    out.append((tx, _long(r.order_id), int(r.epoch_s), int(r.seq), o[3], o[1], o[0], "matched"))
-                else:
-                    out.append((tx, o[2], o[1], o[0], r.pay_channel, int(r.epoch_s), int(r.seq), "matched"))
-                continue
-            if mine.exists():
-                self.handle.deleteTimer(int(mine.get()[4]))
-            timer = (int(r.epoch_s) + self.flush) * 1000
-            mine.update((int(r.seq), int(r.epoch_s), _long(r.order_id), r.pay_channel, timer))
-            self.handle.registerTimer(timer)
-        yield from _frame(out, SLOT_OUTPUT)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        out = []
-        tx = key[0]
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        if self.pay.exists() and self.pay.get()[4] == fired:
-            p = self.pay.get()
-            out.append((tx, p[2], p[1], p[0], None, None, None, "unmatchedPays"))
-            self.pay.clear()
-        if self.receipt.exists() and self.receipt.get()[4] == fired:
-            r = self.receipt.get()
-            out.append((tx, None, None, None, r[3], r[1], r[0], "unmatchedReceipts"))
-            self.receipt.clear()
-        yield from _frame(out, SLOT_OUTPUT)
-
-    def close(self) -> None:
-        pass
+    def on_row(self, waiting: dict, row) -> tuple | None:
+        new = (row.side, int(row.seq), int(row.epoch_s), row.order_id, row.pay_channel, (int(row.epoch_s) + self.flush) * 1000)
+        old = waiting.get(row.tx_id)
+        if old is None or old[0] == row.side:
+            waiting[row.tx_id] = new
+            return None
+        del waiting[row.tx_id]
+        pay, receipt = (new, old) if row.side == "pay" else (old, new)
+        return row.tx_id, _long(pay[3]), pay[2], pay[1], receipt[4], receipt[2], receipt[1], "matched"
+
+    def on_deadline(self, waiting: dict, key: str, entry: tuple) -> tuple | None:
+        del waiting[key]
+        side, seq, t, order_id, channel, _ = entry
+        if side == "pay":
+            return key, _long(order_id), t, seq, None, None, None, "unmatchedPays"
+        return key, None, None, None, channel, t, seq, "unmatchedReceipts"

@@ -41,3 +41,22 @@ def test_waiting_orders_share_state(spark):
     found = spark.read.parquet(os.path.join(work, "out")).groupBy("msg").count().collect()
     assert {r.msg: r["count"] for r in found} == {"payed successfully": 2500, "order timeout": 2500}
     assert 0 < max(states) <= 256
+
+
+def test_waiting_payments_share_state(spark):
+    work = work_folder(spark)
+    large = 2**53 + 1  # not exact as a float
+    pays = spark.range(2000).select(
+        F.col("id").alias("seq"), (F.col("id") * 2 + large).alias("order_id"), F.lit("pay").alias("event_type"),
+        F.col("id").cast("string").alias("tx_id"), F.lit(1000).cast("long").alias("epoch_s"),
+    )
+    receipts = pays.where("seq % 2 = 0").withColumn("pay_channel", F.lit("card"))
+    last = pays.limit(1).withColumns({"tx_id": F.lit("last"), "epoch_s": F.lit(FAR).cast("long"), "pay_channel": F.lit("card")})
+    stream = jobs.tx_single_slot_stream(
+        source(spark, os.path.join(work, "orders"), "order_events", pays, last),
+        source(spark, os.path.join(work, "receipts"), "receipts", receipts, last),
+    )
+    states = finished(sinks.write_append(stream, os.path.join(work, "out"), os.path.join(work, "checkpoint")))
+    found = {(r.tx_id, r.order_id, r.status) for r in spark.read.parquet(os.path.join(work, "out")).where("tx_id != 'last'").collect()}
+    assert found == {(str(i), 2 * i + large, "unmatchedPays" if i % 2 else "matched") for i in range(2000)}
+    assert 0 < max(states) <= 256
