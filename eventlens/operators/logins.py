@@ -11,11 +11,8 @@ so an attacked account does not end up in a single task.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from eventlens.functions.columns import SECONDS_PER_DAY, floor_div, is_exactly
 from eventlens.operators.scan import with_previous, with_running
@@ -74,73 +71,29 @@ CHAIN_CHUNK = 3600
 
 _RUN = ["user_id", "run_s", "run_seq"]
 
-CHUNK_STARTS_SCHEMA = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("run_s", LongType()),
-        StructField("run_seq", LongType()),
-        StructField("_chunk", LongType()),
-        StructField("entering", LongType()),
-        StructField("exit_s", LongType()),
-        StructField("starts", ArrayType(LongType())),
-    ]
-)
-
-CHOSEN_SCHEMA = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("run_s", LongType()),
-        StructField("run_seq", LongType()),
-        StructField("_chunk", LongType()),
-        StructField("entering", LongType()),
-    ]
-)
-
-
-def _chunk_starts(within: int, chunk_len: int):
-    """Burst starts inside one chunk of a failure run, for every state the chunk
-    can be entered in: no open burst (0) or a burst opened ``k`` seconds before
-    the chunk (``1 <= k <= within``); older bursts are closed by any row here."""
-
-    def starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["epoch_s"].to_numpy(dtype=np.int64))
-        chunk = int(pdf["_chunk"].iloc[0])
-        begin = chunk * chunk_len
-        rows = []
-        for k in range(within + 1):
-            i = 0 if k == 0 else int(np.searchsorted(times, begin - k + within, "right"))
-            found = []
-            while i < len(times):
-                found.append(int(times[i]))
-                i = int(np.searchsorted(times, times[i] + within, "right"))
-            exit_s = found[-1] if found else begin - k
-            rows.append((k, exit_s, found))
-        out = pd.DataFrame(rows, columns=["entering", "exit_s", "starts"])
-        for col in _RUN:
-            out[col] = int(pdf[col].iloc[0])
-        out["_chunk"] = chunk
-        return out[[f.name for f in CHUNK_STARTS_SCHEMA.fields]]
-
-    return starts
-
-
-def _choose_entering(within: int, chunk_len: int):
-    """Walk one run's chunks in order (one row per chunk and entering state) and
-    keep the state each chunk is actually entered in."""
-
-    def choose(pdf: pd.DataFrame) -> pd.DataFrame:
-        exits = {(int(c), int(k)): int(e) for c, k, e in zip(pdf["_chunk"], pdf["entering"], pdf["exit_s"])}
-        state, rows = 0, []
-        for chunk in sorted({c for c, _ in exits}):
-            rows.append((chunk, state))
-            gap = (chunk + 1) * chunk_len - exits[(chunk, state)]
-            state = gap if gap <= within else 0
-        out = pd.DataFrame(rows, columns=["_chunk", "entering"])
-        for col in _RUN:
-            out[col] = int(pdf[col].iloc[0])
-        return out[[f.name for f in CHOSEN_SCHEMA.fields]]
-
-    return choose
+
+def _chunk_starts(times: Column, opened: Column, within: int) -> Column:
+    """Burst starts among a chunk's sorted failure times, if a burst was opened at ``opened`` before it."""
+    first = F.struct(opened.alias("open"), F.array().cast("array<bigint>").alias("starts"))
+    step = lambda found, t: F.when(t <= found["open"] + within, found).otherwise(
+        F.struct(t.alias("open"), F.array_append(found["starts"], t).alias("starts"))
+    )
+    return F.aggregate(times, first, step, lambda found: found["starts"])
+
+
+def _entering_states(chunks: Column, within: int, chunk_len: int) -> Column:
+    """Walk one run's chunks in order and find the state that each is entered in."""
+    first = F.struct(F.lit(0).cast("bigint").alias("entering"), F.array().cast("array<struct<_chunk:bigint,entering:bigint>>").alias("kept"))
+
+    def step(found: Column, chunk: Column) -> Column:
+        gap = (chunk["_chunk"] + 1) * chunk_len - F.get(chunk["exits"], found["entering"].cast("int"))
+        kept = F.struct(chunk["_chunk"].alias("_chunk"), found["entering"].alias("entering"))
+        return F.struct(
+            F.when(gap <= within, gap).otherwise(0).cast("bigint").alias("entering"),
+            F.array_append(found["kept"], kept).alias("kept"),
+        )
+
+    return F.aggregate(F.array_sort(chunks), first, step, lambda found: found["kept"])
 
 
 def _split_long_runs(fails: DataFrame, within: int, chunk_len: int) -> DataFrame:
@@ -148,32 +101,34 @@ def _split_long_runs(fails: DataFrame, within: int, chunk_len: int) -> DataFrame
 
     The split is greedy (the next burst opens at the first failure past the
     open one's span), so it is found per chunk of ``chunk_len`` seconds for all
-    ``within + 1`` entering states at once, then a fold over one row per chunk
-    picks the real state.  Each failure then joins its burst start, which lies
-    at most ``within`` seconds before it.
+    states the chunk can be entered in: no open burst (0) or a burst opened ``k``
+    seconds before it (``1 <= k <= within``).  A fold over one entry per chunk then
+    picks the real state.  Each failure joins its burst start, which lies at most
+    ``within`` seconds before it.  A chunk holds each second once, so its size is
+    bounded however many attempts there are.
     """
     chunked = fails.withColumn("_chunk", floor_div("epoch_s", chunk_len))
-    per_chunk = chunked.select(*_RUN, "_chunk", "epoch_s").groupBy(*_RUN, "_chunk").applyInPandas(
-        _chunk_starts(within, chunk_len), CHUNK_STARTS_SCHEMA
-    )
+    times = chunked.groupBy(*_RUN, "_chunk").agg(F.array_sort(F.collect_set("epoch_s")).alias("times"))
+    begin = F.col("_chunk") * chunk_len
+    opened = [begin - (k or within + 1) for k in range(within + 1)]
+    per_chunk = times.select(*_RUN, "_chunk", F.array(*[_chunk_starts(F.col("times"), o, within) for o in opened]).alias("starts"))
+    exits = F.array(*[F.coalesce(F.try_element_at(F.get("starts", F.lit(k)), F.lit(-1)), o) for k, o in enumerate(opened)])
     chosen = (
-        per_chunk.select(*_RUN, "_chunk", "entering", "exit_s")
-        .groupBy(*_RUN)
-        .applyInPandas(_choose_entering(within, chunk_len), CHOSEN_SCHEMA)
+        per_chunk.groupBy(*_RUN)
+        .agg(F.collect_list(F.struct("_chunk", exits.alias("exits"))).alias("chunks"))
+        .select(*_RUN, F.inline(_entering_states(F.col("chunks"), within, chunk_len)))
     )
-    starts = per_chunk.join(chosen, [*_RUN, "_chunk", "entering"], "left_semi").select(
-        *_RUN, F.explode("starts").alias("start_s")
+    starts = per_chunk.join(chosen, [*_RUN, "_chunk"]).select(
+        *_RUN, F.explode(F.get("starts", F.col("entering").cast("int"))).alias("start_s")
     )
     candidates = fails.select(
-        *_RUN, "epoch_s",
+        *_RUN, "epoch_s", "cancel_at",
         F.explode(F.sequence(F.col("epoch_s") - within, F.col("epoch_s"))).alias("start_s"),
     )
     return (
         candidates.join(starts, [*_RUN, "start_s"])
-        .groupBy(*_RUN, "start_s")
-        .agg(F.max("epoch_s").alias("last_fail_s"), F.count(F.lit(1)).alias("fails"))
-        .select("user_id", F.col("start_s").alias("first_fail_s"), "last_fail_s", "fails",
-                F.struct(F.col("run_s").alias("epoch_s"), F.col("run_seq").alias("seq")).alias("_run"))
+        .groupBy(*_RUN, F.col("start_s").alias("first_fail_s"))
+        .agg(F.max("epoch_s").alias("last_fail_s"), F.count(F.lit(1)).alias("fails"), F.max("cancel_at").alias("cancel_at"))
     )
 
 
@@ -228,16 +183,15 @@ def login_fail_bursts(
         is_short
         & (F.col("cancel_at").isNull() | (F.col("cancel_at") > F.col("first_fail_s") + within))
     ).select("user_id", "first_fail_s", "last_fail_s", "fails")
-    long_runs = stats.where(~is_short).select("user_id", "_run")
+    long_runs = stats.where(~is_short).select("user_id", "_run", "cancel_at")
     long_fails = (
         runs.where("is_fail")
-        .join(long_runs, ["user_id", "_run"], "left_semi")
+        .join(long_runs, ["user_id", "_run"])
         .select("user_id", F.col("_run.epoch_s").alias("run_s"), F.col("_run.seq").alias("run_seq"),
-                "epoch_s")
+                "epoch_s", "cancel_at")
     )
     chained = (
         _split_long_runs(long_fails, within, chain_chunk)
-        .join(stats.select("user_id", "_run", "cancel_at"), ["user_id", "_run"])
         .where(F.col("cancel_at").isNull() | (F.col("cancel_at") > F.col("first_fail_s") + within))
         .select("user_id", "first_fail_s", "last_fail_s", "fails")
     )
