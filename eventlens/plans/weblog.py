@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.ingest import ingest_access_log as _ingest, parse_access_log
-from eventlens.operators.ranking import leaderboard_text, top_n
+from eventlens.operators.ranking import contenders, leaderboard_text, top_n
 from eventlens.operators.windows import window_counts
 from eventlens.sources.tables import read_feed
 
@@ -42,7 +42,8 @@ def url_hit_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def hot_urls(spark: SparkSession, base: str, n: int = TOP_URLS) -> DataFrame:
     """Top ``n`` URLs per sliding window, ties by URL in byte order."""
-    ranked = top_n(url_hit_counts(spark, base), n, tie_cols=["url"])
+    frequent = contenders(hits(access_log(spark, base)), n, "epoch_s", URL_WINDOW, "url")
+    ranked = top_n(window_counts(frequent, "epoch_s", URL_WINDOW, URL_SLIDE, ["url"]), n, tie_cols=["url"])
     return ranked.select("window_end", F.col("rank").cast("int"), "url", "cnt")
 
 

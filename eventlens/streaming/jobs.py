@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.columns import bitmap_offset, floor_div, is_exactly, stripped
 from eventlens.operators.ingest import parse_access_log
-from eventlens.operators.ranking import leaderboard_text, top_n
+from eventlens.operators.ranking import contenders, leaderboard_text, top_n
 from eventlens.operators.windows import tumbling_end
 from eventlens.plans.shoppers import IDLE, session_records, sessions_of
 from eventlens.streaming import sinks
@@ -387,7 +387,8 @@ def start_url_rankings(
 
 def url_rankings(spark: SparkSession, output: str, n: int = 5, delay: int = 1) -> WindowTable:
     return WindowTable(
-        spark, _out(output, "ranking"), 600, 5, ["url"], delay, lambda counts: rank_urls(counts, n), ["window_end", "rank"]
+        spark, _out(output, "ranking"), 600, 5, ["url"], delay, lambda counts: rank_urls(counts, n), ["window_end", "rank"],
+        lambda panes: contenders(panes, n, "pane", 600, "url", F.col("n")),
     )
 
 

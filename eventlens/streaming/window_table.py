@@ -25,16 +25,18 @@ class WindowTable:
     ``delay`` are in its unit.
 
     ``report`` turns the counts of finished windows into the rows to publish, which are unique by
-    ``report_keys``; without it the counts are published.  ``<path>/panes`` and ``<path>/windows``
-    are merged tables.
+    ``report_keys``; without it the counts are published.  ``needed`` may leave out panes (``pane``,
+    keys and count ``n``) that do not change the report.  ``<path>/panes`` and ``<path>/windows`` are
+    merged tables.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, size: int, slide: int, keys: list[str], delay: int,
         report: Callable[[DataFrame], DataFrame] | None = None, report_keys: list[str] | None = None,
+        needed: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark, self.path, self.size, self.slide, self.keys, self.delay = spark, path, size, slide, keys, delay
-        self.report = report or (lambda counts: counts)
+        self.report, self.needed = report or (lambda counts: counts), needed or (lambda panes: panes)
         self.panes = MergedTable(spark, os.path.join(path, "panes"), self._summed)
         self.windows = MergedTable(spark, os.path.join(path, "windows"), latest_per(report_keys or ["window_end", *keys]))
 
@@ -63,8 +65,10 @@ class WindowTable:
         if before is not None:
             changed = changed.union(self.spark.range(before // self.size, after // self.size + 1).toDF("section"))
         changed = changed.distinct()
-        needed = self.panes.read().select("*", around("pane")).join(changed, "section", "left_semi").drop("section").distinct()
-        counts = window_sums(needed, "pane", self.size, self.slide, self.keys, {"cnt": F.col("n")}, count_col="panes").drop("panes")
+        # A window reaches back into the section before that of its end.
+        touched = changed.select(F.explode(F.array("section", F.col("section") - 1)).alias("section")).distinct()
+        panes = self.panes.read().select("*", section("pane")).join(touched, "section", "left_semi").drop("section")
+        counts = window_sums(self.needed(panes), "pane", self.size, self.slide, self.keys, {"cnt": F.col("n")}, count_col="panes").drop("panes")
         finished = counts.where(F.col("window_end") <= F.lit(after).cast("long")).select("*", section("window_end"))
         self.windows.add(self.report(finished.join(changed, "section", "left_semi").drop("section")), batch_id)
 
