Count item views per sliding window by running sums, not by copies

Symptom: mean_event_time writes several times its input to disk as spill when tasks have little memory.
Evidence: Each five-minute sum was copied to its 12 windows and added up in hash tables, on both sides of a shuffle. On 15 million stored rows, which made 41 million shuffled copies (0.12 GB, 4 tasks at a time in 1450 MB) that took 1174 MB of spill, 672 MB of shuffle and 311 CPU seconds.
Fix: Windows with more than two copies per sum now use the running sums that the longer windows already use, which sort two events per sum and write each window once. Time buckets are shorter for short windows, so a popular item is dealt out to more tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 806 -> 405 s, shuffle 2.96 -> 1.53 GB, spill 1.58 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 1007 -> 168 MB; at 6 GB of input CPU 4421 -> 1476 s, shuffle 18.90 -> 8.62 GB, spill 10.74 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 74 -> 8 s, peak JVM execution memory of a task 1845 -> 201 MB; with hot keys, at 1 GB of input CPU 800 -> 389 s, shuffle 2.64 -> 1.40 GB, spill 1.34 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 940 -> 101 MB.

@@ -4,15 +4,16 @@ Windows are half-open ``[end - size, end)`` with ends at multiples of
 ``slide``, aligned to the epoch, and only windows holding a row are reported.
 
 Spark's ``window(ts, size, slide)`` expands every row into ``size / slide``
-copies before aggregating, which is fine for a dozen windows per row but not
-for the 360 or 720 of the marketing and ad jobs.  Here rows are first
+copies before aggregating: a dozen for the item jobs, 360 or 720 for the
+marketing and ad jobs.  Here rows are first
 pre-aggregated into panes (the largest interval that every window boundary
 respects, ``gcd(size, slide)``), which shrinks a hot key to at most one row per
 pane, and then one of two plans runs:
 
-* **explode** (few windows per pane): each pane's partial sums are copied to
-  the windows that contain it and summed again.
-* **deltas** (many windows per pane): each pane adds its sums at the first
+* **explode** (one or two windows per pane): each pane's partial sums are
+  copied to the windows that contain it and summed again.  A task holds a hash
+  entry for nearly every copy, since the panes of a key are spread over tasks.
+* **deltas** (more windows per pane): each pane adds its sums at the first
   window end that covers it and removes them after the last.  A running sum
   over those events, per key and per time bucket, is the window value, and it
   only changes at event points, so each constant run is expanded straight into
@@ -29,11 +30,10 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_div
-
-# Use the explode plan up to this many windows per pane.
-EXPLODE_MAX_WINDOWS = 24
-# Default time bucket of the delta plan, in slides (bounded partition size).
+# Use the explode plan while a pane has no more copies than the two events it
+# has in the delta plan (``size // slide + 1`` is 3 for two windows).
+EXPLODE_MAX_WINDOWS = 3
+# Longest default time bucket of the delta plan, in slides (bounded partition size).
 DEFAULT_BUCKET_SLIDES = 4096
 
 
@@ -109,19 +109,21 @@ def window_sums(
     if method != "deltas":
         raise ValueError(f"unknown method {method!r}")
 
-    slides = max(bucket_slides or DEFAULT_BUCKET_SLIDES, -(-(size + slide) // slide))
+    # Shorter buckets for short windows deal a hot key out to more tasks; still,
+    # few panes touch two of them.
+    bucket_slides = bucket_slides or min(DEFAULT_BUCKET_SLIDES, 64 * windows_per_pane)
+    slides = max(bucket_slides, -(-(size + slide) // slide))
     span = slides * slide
-    b = F.col("_b")
     pieces = panes.select(
         *keys,
         *measures,
         "_first",
         "_stop",
         F.explode(
-            F.sequence(floor_div("_first", span), floor_div(F.col("_stop") - F.lit(slide), span))
+            F.sequence(_floor_to(F.col("_first"), span), _floor_to(F.col("_stop") - F.lit(slide), span), F.lit(span))
         ).alias("_b"),
     )
-    bstart = b * F.lit(span)
+    bstart = F.col("_b")
     bend = bstart + F.lit(span)
     start = F.greatest(F.col("_first"), bstart)
     stop = F.least(F.col("_stop"), bend)

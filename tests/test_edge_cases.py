@@ -54,6 +54,27 @@ def test_window_plans_agree(spark):
         assert ref == sorted((e, k, n) for (e, k), n in brute.items()), (size, slide)
 
 
+def test_panes_are_not_copied_to_a_dozen_windows(spark):
+    df = spark.createDataFrame([(0, 1)], "epoch_s bigint, item_id bigint")
+    counts = window_counts(df, "epoch_s", 3600, 300, ["item_id"])
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1  # per pane, never again per window
+
+
+def test_twelve_windows_of_odd_times(spark):
+    # Nanoseconds taken for seconds, times before 1970, a gap between views, no item and no time.
+    times = [1_700_000_000_123_456_789 + 14 * 86_400 * i for i in range(40)] + [-1, -3600, 0, 0, 7200, None]
+    df = spark.createDataFrame([(t, k) for t in times for k in (1, None)], "epoch_s bigint, item_id bigint")
+    expected = {}
+    for t in times:
+        for i in range(1, 13) if t is not None else ():
+            end = (t // 300 + i) * 300
+            expected[end] = expected.get(end, 0) + 1
+    for item in (1, None):
+        got = window_counts(df, "epoch_s", 3600, 300, ["item_id"]).where(F.col("item_id").eqNullSafe(F.lit(item)))
+        assert rows(got, "window_end", "cnt") == sorted(expected.items())
+
+
 def test_sliding_sums_total(spark):
     df = spark.createDataFrame([(t,) for t in range(0, 50000, 7)], "epoch_s bigint")
     got = window_sums(df, "epoch_s", 3600, 5, sums={"s": F.col("epoch_s")})
