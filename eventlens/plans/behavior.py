Drop redelivered page views by sorting, so that tasks hold less

Symptom: hot_items_report still spills while it looks for records that were delivered twice.
Evidence: Hardly any record comes twice, so the hash tables of record numbers, one before the shuffle and one after it, were as long as a task's input. On 0.12 GB with 4 tasks at a time in 1450 MB that stage took 215 of the query's 412 MB of spill.
Fix: Page views are shuffled as they are and sorted by record number, and the first of each is kept. Tasks after this shuffle are no longer merged by compressed size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 435 s, shuffle 2.33 -> 1.29 GB, spill 1.03 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 4369 -> 1686 s, shuffle 14.89 -> 7.41 GB, spill 7.14 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 87 -> 8 s, peak JVM execution memory of a task 1812 -> 369 MB; with hot keys, at 1 GB of input CPU 792 -> 433 s, shuffle 2.10 -> 1.20 GB, spill 0.88 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 872 -> 101 MB.

@@ -8,7 +8,7 @@ redelivers some records, and the copies are identical, so deduplicating on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import bitmap_offset, floor_div, is_exactly, stripped
@@ -34,7 +34,20 @@ def page_views(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Page views: stripped behavior equals 'pv' (case-sensitive), time known."""
     views = raw.where(is_exactly("behavior", "pv") & F.col("epoch_s").isNotNull())
     views = views.select("seq", "user_id", "item_id", "category_id", "epoch_s")
-    return views.dropDuplicates(["seq"]) if dedup else views
+    return one_per_record(views) if dedup else views
+
+
+def one_per_record(rows: DataFrame) -> DataFrame:
+    """One row for each ``seq``, found by sorting instead of hashing.
+
+    Hardly any record comes twice, so a hash table of them would be as long as
+    the task's input, before the shuffle and after it.  A sort holds half as much,
+    once.  The fixed partition count keeps adaptive execution from merging tasks by
+    their compressed size, which is far less than what they hold.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copy = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
+    return rows.repartition(parts, "seq").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def visitor_views(raw: DataFrame) -> DataFrame:

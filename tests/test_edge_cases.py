@@ -10,6 +10,7 @@ from eventlens.operators.ingest import ingest_access_log, ingest_behavior
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import with_previous, with_running
 from eventlens.operators.windows import window_counts, window_sums
+from eventlens.plans.behavior import page_views
 
 BEHAVIOR = "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, epoch_s bigint"
 
@@ -18,6 +19,22 @@ def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def test_page_views_drop_redelivered_copies(spark):
+    view = (1, None, 7, None, " pv", 50)
+    data = [view, view, view, (2, 5, 7, 3, "pv", 50), (3, 5, 7, 3, "PV", 50), (4, 5, 7, 3, "pv", None), (5, 5, 7, 3, None, 50)]
+    unnamed = (None, 5, 8, 3, "pv", 60)
+    df = spark.createDataFrame([*data, unnamed, unnamed], BEHAVIOR).repartition(3)
+    got = {tuple(r) for r in page_views(df).collect()}
+    assert got == {(1, None, 7, None, 50), (2, 5, 7, 3, 50), (None, 5, 8, 3, 60)}
+    assert page_views(df).count() == 3 and page_views(df, dedup=False).count() == 6
+    assert page_views(df.limit(0)).isEmpty()
+
+
+def test_page_views_are_not_kept_in_hash_tables(spark):
+    plan = page_views(spark.createDataFrame([], BEHAVIOR))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+
+
 def test_tumbling_hours(spark):
     df = spark.createDataFrame([(0,), (3599,), (3600,)], "epoch_s bigint")
     assert rows(window_counts(df, "epoch_s", 3600, 3600), "window_end", "cnt") == [(3600, 2), (7200, 1)]
