Shuffle each pane of a sliding window once, not as two events

Symptom: hot_items_job sends more rows than it has sums to the tasks that count its windows.
Evidence: Each five-minute sum was split into an addition and a removal before the shuffle: 8.5 million rows and 89 MB for 4.2 million sums on 0.12 GB.
Fix: The sums are shuffled whole and split in the task that adds them up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 843 -> 418 s, shuffle 2.33 -> 1.29 GB, spill 1.03 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 4309 -> 1633 s, shuffle 14.91 -> 7.41 GB, spill 7.08 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 91 -> 8 s, peak JVM execution memory of a task 2349 -> 369 MB; with hot keys, at 1 GB of input CPU 742 -> 388 s, shuffle 2.10 -> 1.20 GB, spill 0.88 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 872 -> 101 MB.

@@ -123,6 +123,14 @@ def window_sums(
             F.sequence(_floor_to(F.col("_first"), span), _floor_to(F.col("_stop") - F.lit(slide), span), F.lit(span))
         ).alias("_b"),
     )
+    # The stage after this shuffle expands each run into up to `slides` output
+    # rows, so its work is far larger than its shuffled input.  A fixed
+    # partition count keeps adaptive execution from merging it into a few
+    # tasks sized by the small input; the window reuses this partitioning.
+    # Panes are split into their two events only after it.
+    parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartition(parts, *keys, "_b")
+
     bstart = F.col("_b")
     bend = bstart + F.lit(span)
     start = F.greatest(F.col("_first"), bstart)
@@ -136,12 +144,6 @@ def window_sums(
             F.filter(F.array(plus, minus), lambda ev: ev["at"] < bend)
         ).alias("_ev"),
     ).select(*keys, "_b", "_ev.*")
-    # The stage after this shuffle expands each run into up to `slides` output
-    # rows, so its work is far larger than its shuffled input.  A fixed
-    # partition count keeps adaptive execution from merging it into a few
-    # tasks sized by the small input; the window reuses this partitioning.
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    events = events.repartition(parts, *keys, "_b")
 
     order = Window.partitionBy(*keys, "_b").orderBy("at")
     upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -78,6 +78,13 @@ def test_panes_are_not_copied_to_a_dozen_windows(spark):
     assert plan.count("Aggregate [") == 1  # per pane, never again per window
 
 
+def test_panes_are_shuffled_before_they_are_split(spark):
+    df = spark.createDataFrame([(0, 1)], "epoch_s bigint, item_id bigint")
+    plan = window_counts(df, "epoch_s", 3600, 300, ["item_id"])._jdf.queryExecution().optimizedPlan().toString()
+    above = plan.split("RepartitionByExpression")[0]
+    assert above.count("Generate explode") == 2  # the two events of a pane, and the windows
+
+
 def test_twelve_windows_of_odd_times(spark):
     # Nanoseconds taken for seconds, times before 1970, a gap between views, no item and no time.
     times = [1_700_000_000_123_456_789 + 14 * 86_400 * i for i in range(40)] + [-1, -3600, 0, 0, 7200, None]
